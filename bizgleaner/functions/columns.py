@@ -112,3 +112,8 @@ def location_from_url(href, home) -> Column:
 def empty_to_null(c) -> Column:
     """``''`` becomes null; other values are kept."""
     return F.nullif(_col(c), F.lit(""))
+
+
+def fold_case(text) -> Column:
+    """Case-folded text for comparisons that ignore case (``ß`` and ``SS`` compare equal)."""
+    return F.lower(F.upper(_col(text)))

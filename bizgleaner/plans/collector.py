@@ -256,3 +256,143 @@ FROM (SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, pa
       FROM web_pages)
 WHERE rn = 1
 """
+
+
+# -- comparisons, refreshes and restarts --------------------------------------------
+
+def search_city_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Each collected listing's searched city beside the city its ZIP code names."""
+    from bizgleaner.plans import cleaner
+
+    rows = listings(spark, folder).withColumn("zip_code", columns.extract_zip("address"))
+    zips = cleaner.build_zip_table(spark, folder).select("state", "zip_code", F.col("city").alias("zip_city"))
+    joined = rows.where(F.col("zip_code").isNotNull()).join(zips, ["state", "zip_code"], "inner")
+    searched = F.replace(F.col("search_city"), F.lit("%20"), F.lit(" "))
+    return joined.select(
+        "state",
+        "profile_url",
+        searched.alias("search_city"),
+        "zip_city",
+        (columns.fold_case(columns.strip_ws(searched)) == columns.fold_case(columns.strip_ws("zip_city"))).alias(
+            "same_city"
+        ),
+    )
+
+
+def refresh_city_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge a new collection into the export folder: every city searched again replaces its
+    old file as a whole, other cities keep theirs.
+
+    The refreshed cities' new files are written (replacing their earlier output);
+    returns the merged listing rows with their source.
+    """
+    from bizgleaner.sources import exports
+
+    raw = tables.listing_exports(spark, folder)
+    current = exports.current_exports(raw).select("export_id", "file_name")
+    old = exports.read_listing_exports(raw, tables.state_codes(spark, folder)).join(current, "export_id", "inner")
+    new = relational.reuse(listings(spark, folder))
+    searched = _searches(spark, folder).select(
+        "state", columns.output_name("search_city", "state").alias("file_name")
+    ).distinct()
+    kept_old = old.join(searched, ["state", "file_name"], "left_anti").withColumn("source", F.lit("old"))
+    fresh = new.withColumn("file_name", columns.output_name("search_city", "state")).withColumn("source", F.lit("new"))
+    sinks.write_city_files(sinks.city_file_frame(new), sessions.output_dir(spark, "city_listings"))
+    cols = ["state", "file_name", "source", "industry", "business_name", "address", "external_link",
+            "phone_number", "emails"]
+    return fresh.select(*cols).unionByName(kept_old.select(*cols))
+
+
+def resume_collection(spark: SparkSession, folder: str, finished=()) -> DataFrame:
+    """Restart the collector after a stop: collect only the states not in ``finished``.
+
+    Each collected state's listings (Parquet, by state) and city files replace whatever
+    partial output it has; finished states are neither recomputed nor rewritten. The
+    returned rows are the listings output of every wanted state, which equals one
+    uninterrupted run.
+    """
+    out = sessions.output_dir(spark, "listings")
+    wanted = _searches(spark, folder).select("state").distinct()
+    rows = listings(spark, folder)
+    todo = rows.where(~F.col("state").isin(list(finished))) if finished else rows
+    todo = relational.reuse(todo)
+    todo.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("state").parquet(out)
+    sinks.write_city_files(sinks.city_file_frame(todo), sessions.output_dir(spark, "city_listings"))
+    written = spark.read.parquet(out).join(F.broadcast(wanted), "state", "left_semi")
+    return written.select(*LISTING_OUTPUT)
+
+
+# -- the trial collectors -----------------------------------------------------------
+
+TRIAL_FIELDS = [("business-name", "business_name"), ("address", "address"),
+                ("phone-trigger", "phone_number"), ("business-hours", "business_hours")]
+
+
+def _trial_profiles(cards: DataFrame, facts: DataFrame, href: str = "profile_url") -> DataFrame:
+    """Profile fields as the trials stored them: raw values ('' kept), the link container's text."""
+    profile = facts.select(F.col("url").alias("_page"), pages.fields_map().alias("_m"), "link_text")
+    joined = relational.left_join_on(cards, profile, href, "_page")
+    return joined.select(
+        *cards.columns,
+        *[F.col("_m").getItem(k).alias(v) for k, v in TRIAL_FIELDS[:2]],
+        F.col("link_text").alias("external_link"),
+        *[F.col("_m").getItem(k).alias(v) for k, v in TRIAL_FIELDS[2:]],
+    )
+
+
+def _trial_facts(spark, folder):
+    parts = ["city_links", "category_links", "result_links", "fields", "link_text"]
+    return relational.reuse(pages.extract(latest_pages(spark, folder), parts, keep=["url"]))
+
+
+def first_n(spark: SparkSession, folder: str, n: int = 5, facts=None) -> DataFrame:
+    """The first ``n`` profile cards of each keyword search, as the trial runs kept them."""
+    from bizgleaner.plans import keywords
+
+    facts = _trial_facts(spark, folder) if facts is None else facts
+    searches = keywords.plan_keyword_searches(spark, folder)
+    pagecards = facts.select(F.col("url").alias("search_url"), F.slice("result_links", 1, n).alias("_cards"))
+    joined = searches.join(pagecards, "search_url", "inner")
+    return joined.select(
+        "sheet_id", "city_row", "industry_row", "state", "city", "industry",
+        F.posexplode("_cards").alias("card_pos", "profile_url"),
+    )
+
+
+def prototype_keyword_collect(spark: SparkSession, folder: str) -> DataFrame:
+    """The keyword-driven trial collector: first five profiles of each sheet search,
+    no deduplication and no e-mails; writes ``<st>_<city>.csv`` files."""
+    facts = _trial_facts(spark, folder)
+    cards = first_n(spark, folder, 5, facts)
+    rows = relational.reuse(_trial_profiles(cards, facts).select(
+        "sheet_id", "city_row", "industry_row", "card_pos", "state", "city", "industry", "profile_url",
+        "business_name", "address", "external_link", "phone_number", "business_hours",
+    ))
+    frame = rows.select(
+        "state",
+        F.lower(F.concat("state", F.lit("_"), "city", F.lit(".csv"))).alias("file_name"),
+        F.col("business_name").alias("business name"),
+        "address",
+        F.col("external_link").alias("external link"),
+        F.col("phone_number").alias("phone number"),
+        "industry",
+        F.col("business_hours").alias("business hours"),
+    )
+    sinks.write_city_files(frame, sessions.output_dir(spark, "trial_listings"))
+    return rows
+
+
+def category_browse_collect(spark: SparkSession, folder: str) -> DataFrame:
+    """The earliest trial: each home page's first city, its first popular category, and the
+    first five profiles of that category's results page."""
+    facts = _trial_facts(spark, folder)
+    homes = facts.select(F.col("url").alias("home_url"), F.get("city_links", 0).alias("city_url"))
+    cities = facts.select(F.col("url").alias("city_url"), F.get("category_links", 0).getField("href").alias("category_url"))
+    results = facts.select(F.col("url").alias("category_url"), F.slice("result_links", 1, 5).alias("_cards"))
+    chain = homes.where(F.col("city_url").isNotNull()).join(cities, "city_url", "inner")
+    chain = chain.where(F.col("category_url").isNotNull()).join(results, "category_url", "inner")
+    cards = chain.select("home_url", "city_url", "category_url", F.posexplode("_cards").alias("card_pos", "profile_url"))
+    return _trial_profiles(cards, facts).select(
+        "home_url", "city_url", "category_url", "card_pos", "profile_url",
+        "business_name", "address", "external_link", "phone_number", "business_hours",
+    )

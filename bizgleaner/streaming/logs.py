@@ -1,0 +1,111 @@
+"""Building blocks of the streaming jobs: file-stream sources, an append-only change log
+and versioned result tables, all kept in the shared folder.
+
+Every micro-batch appends what it learned to a change log partitioned by batch id. A
+batch that is replayed after a failure appends the same rows again; readers take the
+latest row per key (ties by id), so copies change nothing and nothing is ever deleted.
+Result tables that must be replaced as a whole per batch are written as numbered
+versions; a version counts once Spark has committed it (``_SUCCESS``), and readers take
+the newest committed one.
+"""
+
+from __future__ import annotations
+
+import hashlib
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from bizgleaner import session as sessions
+from bizgleaner.sources import tables
+
+
+def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
+    """A stream of the rows of stored table ``name`` in ``folder``, as its files arrive."""
+    reader = spark.readStream.schema(tables.SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", str(max_files))
+    return reader.parquet(folder)
+
+
+def stream_root(spark: SparkSession, job: str, source: str) -> str:
+    """The shared folder of one streaming job over one source: checkpoint, log and results."""
+    tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
+    return sessions.output_dir(spark, f"streams/{job}-{tag}")
+
+
+def run_available(stream: DataFrame, handle, checkpoint: str) -> None:
+    """Process everything the source holds now, one micro-batch at a time, then stop.
+
+    Progress is kept in ``checkpoint``; a restart resumes after the last committed batch.
+    """
+    query = (
+        stream.writeStream.foreachBatch(handle)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+
+
+def append_log(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Append one batch's rows to the change log at ``path``."""
+    rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").partitionBy("batch_id").parquet(path)
+
+
+def read_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """All rows of a change log (without the batch id); empty if nothing was logged yet."""
+    if not _exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
+
+def write_version(rows: DataFrame, root: str, batch_id: int, partition_by: list[str] | None = None) -> str:
+    """Write a complete new version of a result table for ``batch_id``; returns its folder."""
+    path = f"{root}/v{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+    writer = rows.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return path
+
+
+def latest_version(spark: SparkSession, root: str, before: int | None = None) -> str | None:
+    """Folder of the newest committed version (optionally older than batch ``before``)."""
+    if not _exists(spark, root):
+        return None
+    fs, hroot = _fs(spark, root)
+    best = None
+    for status in fs.listStatus(hroot):
+        name = status.getPath().getName()
+        if not name.startswith("v") or "-" not in name:
+            continue
+        number = int(name[1:].split("-")[0])
+        if before is not None and number >= before:
+            continue
+        if not fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            continue
+        if best is None or number > best[0]:
+            best = (number, status.getPath().toString())
+    return None if best is None else best[1]
+
+
+def read_version(spark: SparkSession, root: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+    """Rows of the newest committed version; empty when there is none."""
+    path = latest_version(spark, root, before)
+    if path is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
+
+def _fs(spark, path):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def _exists(spark, path):
+    fs, hpath = _fs(spark, path)
+    return fs.exists(hpath)
