@@ -115,5 +115,6 @@ def empty_to_null(c) -> Column:
 
 
 def fold_case(text) -> Column:
-    """Case-folded text for comparisons that ignore case (``ß`` and ``SS`` compare equal)."""
-    return F.lower(F.upper(_col(text)))
+    """A comparison key that ignores case: full upper-casing, which maps ``ß`` to ``SS`` as
+    case folding does (the optimizer would reduce a further lower-casing to ``lower`` alone)."""
+    return F.upper(_col(text))
