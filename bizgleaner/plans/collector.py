@@ -345,8 +345,12 @@ def _trial_facts(spark, folder):
     return relational.reuse(pages.extract(latest_pages(spark, folder), parts, keep=["url"]))
 
 
-def first_n(spark: SparkSession, folder: str, n: int = 5, facts=None) -> DataFrame:
+def first_n(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     """The first ``n`` profile cards of each keyword search, as the trial runs kept them."""
+    return _first_n(spark, folder, n).select("sheet_id", "city_row", "industry_row", "card_pos", "profile_url")
+
+
+def _first_n(spark, folder, n=5, facts=None):
     from bizgleaner.plans import keywords
 
     facts = _trial_facts(spark, folder) if facts is None else facts
@@ -363,7 +367,7 @@ def prototype_keyword_collect(spark: SparkSession, folder: str) -> DataFrame:
     """The keyword-driven trial collector: first five profiles of each sheet search,
     no deduplication and no e-mails; writes ``<st>_<city>.csv`` files."""
     facts = _trial_facts(spark, folder)
-    cards = first_n(spark, folder, 5, facts)
+    cards = _first_n(spark, folder, 5, facts)
     rows = relational.reuse(_trial_profiles(cards, facts).select(
         "sheet_id", "city_row", "industry_row", "card_pos", "state", "city", "industry", "profile_url",
         "business_name", "address", "external_link", "phone_number", "business_hours",

@@ -39,16 +39,18 @@ def build_session(master: str = "local[*]", app_name: str = "bizgleaner", shuffl
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder for written tables: ``spark.checkpoint.dir``.
+    """The cluster's shared folder for written tables.
 
-    Raises when the session names none; jobs that write need a folder every
-    executor can reach, never a machine-local one.
+    ``spark.checkpoint.dir`` when the session names one; otherwise a folder under the
+    session's warehouse (``spark.sql.warehouse.dir``), the location the cluster uses for
+    its managed tables. Never a machine-local temporary folder.
     """
     path = spark.sparkContext.getCheckpointDir()
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        path = warehouse.rstrip("/") + "/bizgleaner-shared"
     return path.rstrip("/")
 
 
