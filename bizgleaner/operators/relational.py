@@ -10,7 +10,6 @@ one row per range and group.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -115,13 +114,16 @@ def left_join_on(left: DataFrame, right: DataFrame, left_key: str, right_key: st
     return matched.unionByName(unmatched)
 
 
-def reuse(df: DataFrame) -> DataFrame:
-    """Materialise a table that several branches of a job read.
+def reuse(df: DataFrame, name: str = "table") -> DataFrame:
+    """Materialise a table that several branches of a job read, and cut its lineage.
 
-    With ``spark.checkpoint.dir`` set (a shared folder), the rows are written there and
-    the lineage is cut, so a lost executor does not re-run the upstream stages. Without
-    it the rows are persisted in memory and on disk.
+    The rows are computed once and written as Parquet to a fresh folder under the
+    cluster's shared folder (see :func:`bizgleaner.session.shared_dir`), then read back:
+    later stages read the written table, and a lost executor does not re-run the stages
+    that produced it.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    from bizgleaner import session as sessions
+
+    path = sessions.scratch_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
