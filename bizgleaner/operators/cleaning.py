@@ -57,15 +57,20 @@ def enrich_by_zip(df: DataFrame, zips: DataFrame) -> DataFrame:
 
     A listing meets only its own state's ZIP rows; a ZIP listed k times gives k rows.
     The ZIP table is small, and adaptive execution broadcasts it once its real size is
-    known; a large table takes the shuffle join instead.
+    known; a large table takes the shuffle join instead. Rows with a null key never
+    match, so they are filtered out before the shuffle.
     """
     dim = zips.select("state", *ZIP_COLUMNS)
-    return df.where(F.col("zip_code").isNotNull()).join(dim, ["state", "zip_code"], "inner")
+    keyed = df.where(F.col("state").isNotNull() & F.col("zip_code").isNotNull())
+    return keyed.join(dim, ["state", "zip_code"], "inner")
 
 
-def flag_duplicates(df: DataFrame, keys: list[str] = ("state", "address")) -> DataFrame:
-    """Mark every row whose address occurs on two or more rows of its state; remove nothing."""
-    return relational.mark_shared(df, list(keys), "is_duplicate_address")
+def flag_duplicates(df: DataFrame, keys: list[str] = ("state", "address"), keys_present: bool = False) -> DataFrame:
+    """Mark every row whose address occurs on two or more rows of its state; remove nothing.
+
+    ``keys_present=True`` when no row can have a null state or address.
+    """
+    return relational.mark_shared(df, list(keys), "is_duplicate_address", keys_present=keys_present)
 
 
 def duplicate_rows(report: DataFrame) -> DataFrame:
@@ -144,6 +149,7 @@ def clean_listings(listings: DataFrame, zips: DataFrame) -> DataFrame:
     """Project, drop incomplete rows, extract the ZIP, join the ZIP table and mark shared addresses."""
     kept = drop_missing_address(drop_unidentified(select_listing_columns(listings, leading=("state",))))
     joined = enrich_by_zip(with_zip(kept), zips)
-    return flag_duplicates(joined).select(
+    # the address passed drop_missing_address and the state is a key of the inner join
+    return flag_duplicates(joined, keys_present=True).select(
         "state", *LISTING_COLUMNS, "zip_code", "city", "county", "is_duplicate_address"
     )

@@ -85,13 +85,19 @@ def first_by(df: DataFrame, keys: list[str], order: list[str], payload: list[str
     return first.select(*keys, *[F.col(f"_first.{c}").alias(c) for c in order + [p for p in payload if p not in order]])
 
 
-def mark_shared(df: DataFrame, keys: list[str], flag: str, min_count: int = 2) -> DataFrame:
+def mark_shared(df: DataFrame, keys: list[str], flag: str, min_count: int = 2,
+                keys_present: bool = False) -> DataFrame:
     """Add ``flag``: true on every row whose ``keys`` occur on ``min_count`` or more rows.
 
     Rows are counted by a partial aggregate and the counts joined back; a key held by a
     large share of rows is a skewed join partition, which adaptive execution splits.
+    Rows with a null key are never shared; they are set aside so they do not all hash
+    to one partition. ``keys_present=True`` says the caller's rows have no null key,
+    which saves that split and a third read of the input.
     """
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    if keys_present:
+        return df.join(counts, keys, "inner").withColumn(flag, F.col("_n") >= min_count).select(*df.columns, flag)
     present = F.lit(True)
     for k in keys:
         present = present & F.col(k).isNotNull()

@@ -36,6 +36,15 @@ def union_listings(spark: SparkSession, folder: str) -> DataFrame:
     return exports.union_listings(tables.listing_exports(spark, folder))
 
 
+def parsed_listing_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed export rows, parsed once and written as a table in the shared folder.
+
+    Jobs that read the rows in several branches (the report's count and its rows, the
+    audits) scan this columnar copy instead of parsing every CSV body again per branch.
+    """
+    return relational.reuse(read_listing_exports(spark, folder), "listing_rows")
+
+
 def _kept(spark, folder):
     return cleaning.drop_missing_address(cleaning.drop_unidentified(read_listing_exports(spark, folder)))
 
@@ -126,14 +135,15 @@ def zip_audit(spark: SparkSession, folder: str, prefix: str = "9") -> DataFrame:
 # -- the report ------------------------------------------------------------------
 
 def state_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The cleaned report rows of every state (nothing written)."""
-    return cleaning.clean_listings(read_listing_exports(spark, folder), build_zip_table(spark, folder))
+    """The cleaned report rows of every state (only the parsed export rows are written)."""
+    return cleaning.clean_listings(parsed_listing_exports(spark, folder), build_zip_table(spark, folder))
 
 
 def run_cleaner(listings: DataFrame, zips: DataFrame, path: str, prefix: str = "9") -> CleanerRun:
     """The cleaner end to end for all states in one plan, writing one report per state.
 
-    The audits are returned beside the report and never filter it.
+    The audits are returned beside the report and never filter it. ``listings`` is read
+    by every one of them: pass a materialised table (see :func:`parsed_listing_exports`).
     """
     kept = cleaning.with_zip(cleaning.drop_missing_address(cleaning.drop_unidentified(listings)))
     report = relational.reuse(cleaning.clean_listings(listings, zips))
@@ -152,7 +162,7 @@ def run_cleaner(listings: DataFrame, zips: DataFrame, path: str, prefix: str = "
 def clean_state_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Union the city exports per state, drop incomplete rows, add city and county by ZIP,
     mark shared addresses and write sorted per-state reports; returns the report rows."""
-    run = run_cleaner(read_listing_exports(spark, folder), build_zip_table(spark, folder),
+    run = run_cleaner(parsed_listing_exports(spark, folder), build_zip_table(spark, folder),
                       sessions.output_dir(spark, "state_reports"))
     return run.report
 

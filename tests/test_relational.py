@@ -75,6 +75,16 @@ def test_mark_shared_marks_every_copy_and_keeps_rows(spark):
          ("ca", None, False), ("ca", None, False)], key=_key)
 
 
+def test_mark_shared_with_present_keys_equals_general_path(spark):
+    rng = random.Random(7)
+    data = [(rng.choice(["ca", "tx"]), f"{rng.randint(1, 6)} A", i) for i in range(200)]
+    df = spark.createDataFrame(data, "state string, address string, i int").repartition(5)
+    general = relational.mark_shared(df, ["state", "address"], "dup")
+    present = relational.mark_shared(df, ["state", "address"], "dup", keys_present=True)
+    assert present.columns == general.columns
+    assert rows_of(present, ["i", "dup"]) == rows_of(general, ["i", "dup"])
+
+
 def test_left_join_on_keeps_null_keys(spark):
     left = spark.createDataFrame([("a",), (None,), ("b",)], "k string")
     right = spark.createDataFrame([("a", 1)], "rk string, v int")
