@@ -37,8 +37,8 @@ def distinct_states(rows: DataFrame) -> DataFrame:
 
 
 def state_code_table(state_codes: DataFrame) -> DataFrame:
-    """The fixed name-to-code dimension (57 rows), marked for broadcast."""
-    return F.broadcast(state_codes.select("state_name", "state_code"))
+    """The fixed name-to-code dimension (57 rows), broadcast behind a row-count check."""
+    return relational.broadcast_bounded(state_codes.select("state_name", "state_code"))
 
 
 def with_state_code(filled: DataFrame, state_codes: DataFrame) -> DataFrame:
@@ -92,7 +92,7 @@ def links_by_state(city_links: DataFrame, state_codes: DataFrame) -> DataFrame:
     segments = F.array_distinct(F.regexp_extract_all(F.lower("href"), F.lit("/(?=([^/]{2})/)"), 1))
     cand = city_links.select("url", "pos", "href", F.explode(segments).alias("state"))
     codes = state_codes.select(F.lower("state_code").alias("state")).distinct()
-    return cand.join(F.broadcast(codes), "state", "inner").select("url", "pos", "href", "state")
+    return cand.join(relational.broadcast_bounded(codes), "state", "inner").select("url", "pos", "href", "state")
 
 
 def with_location(links: DataFrame) -> DataFrame:
@@ -104,8 +104,8 @@ def with_location(links: DataFrame) -> DataFrame:
 
 
 def industry_table(industry_terms: DataFrame) -> DataFrame:
-    """The nine search industries, trimmed of white space, marked for broadcast."""
-    return F.broadcast(
+    """The nine search industries, trimmed of white space, broadcast behind a row-count check."""
+    return relational.broadcast_bounded(
         industry_terms.select("industry_pos", columns.strip_ws("industry").alias("industry"))
     )
 
@@ -114,7 +114,8 @@ def search_grid(links: DataFrame, industry_terms: DataFrame) -> DataFrame:
     """Every state city link crossed with the industry list, in list order.
 
     The industry list is a fixed dimension of nine rows; the product multiplies the
-    links by that fixed size and is computed against its broadcast copy.
+    links by that fixed size and is computed against its broadcast copy (a list past the
+    row bound is joined as a partitioned product instead).
     """
     located = with_location(links).where(F.col("city_seg").isNotNull())
     grid = located.crossJoin(industry_table(industry_terms))
@@ -130,6 +131,7 @@ def plan_directory_searches(sheet: DataFrame, state_codes: DataFrame, industry_t
     search_city, city_pos, industry, industry_pos, search_url (and ``home_url``).
     """
     wanted = wanted_states(sheet, state_codes, country)
+    # wanted states come out of the join with the checked code table, so share its bound
     links = links_by_state(city_links, state_codes).join(F.broadcast(wanted), "state", "inner")
     located = with_location(links).where(F.col("city_seg").isNotNull())
     grid = located.crossJoin(industry_table(industry_terms))

@@ -12,6 +12,23 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+# Row bound of the dimension tables broadcast to every task (state codes, industries):
+# far above their real size, far below what a task's memory holds.
+DIMENSION_ROWS = 10_000
+
+
+def broadcast_bounded(df: DataFrame, max_rows: int = DIMENSION_ROWS) -> DataFrame:
+    """``df`` marked for broadcast if it holds at most ``max_rows`` rows, else unmarked.
+
+    The check counts at most ``max_rows + 1`` rows. A larger table is left to Spark's
+    own join selection, which shuffles both sides (or, for a product, partitions it).
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
 
 
 def _sort_cols(order) -> list[Column]:
@@ -108,16 +125,39 @@ def mark_shared(df: DataFrame, keys: list[str], flag: str, min_count: int = 2,
 
 
 def left_join_on(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
-    """Left equi join that keeps rows with a null key out of the shuffle.
+    """Left equi join of ``left_key`` to ``right_key`` (string keys) in a single pass over ``left``.
 
-    Null keys never match, and all of them would hash to one partition; they are
-    joined to nothing and added back.
+    Null keys never match, but a plain join would hash all of them to one partition.
+    Both sides are joined on a two-field key ``(is_null, value)``: a null key gets
+    ``is_null = true`` and a hash of its row as the value, so it matches no right row
+    and its rows spread over the partitions like any other key. Copies of one null-key
+    row share a partition; adaptive skew splitting covers that case.
     """
-    matched = left.where(F.col(left_key).isNotNull()).join(right, F.col(left_key) == F.col(right_key), "left")
-    unmatched = left.where(F.col(left_key).isNull())
-    for field in right.schema.fields:
-        unmatched = unmatched.withColumn(field.name, F.lit(None).cast(field.dataType))
-    return matched.unionByName(unmatched)
+    hashable = [c for c, t in zip(left.columns, left.schema.fields)
+                if not any(isinstance(x, T.MapType) for x in _nested_types(t.dataType))]
+    spread = F.xxhash64(*[F.col(c) for c in hashable]) if hashable else F.lit(0)
+    k = F.col(left_key)
+    keyed = left.withColumn(
+        "_join_key",
+        F.when(k.isNotNull(), F.struct(F.lit(False).alias("n"), k.cast("string").alias("v")))
+        .otherwise(F.struct(F.lit(True).alias("n"), spread.cast("string").alias("v"))),
+    )
+    probe = right.withColumn(
+        "_join_key", F.struct(F.lit(False).alias("n"), F.col(right_key).cast("string").alias("v"))
+    )
+    return keyed.join(probe, "_join_key", "left").select(*left.columns, *right.columns)
+
+
+def _nested_types(dtype):
+    yield dtype
+    if isinstance(dtype, T.ArrayType):
+        yield from _nested_types(dtype.elementType)
+    elif isinstance(dtype, T.MapType):
+        yield from _nested_types(dtype.keyType)
+        yield from _nested_types(dtype.valueType)
+    elif isinstance(dtype, T.StructType):
+        for f in dtype.fields:
+            yield from _nested_types(f.dataType)
 
 
 def reuse(df: DataFrame, name: str = "table") -> DataFrame:

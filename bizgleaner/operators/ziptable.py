@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bizgleaner.operators import pages
+from bizgleaner.operators import pages, relational
 from bizgleaner.operators.pages import latest_version
 
 
@@ -42,11 +42,11 @@ def build_zip_table(zip_pages: DataFrame, state_codes: DataFrame) -> DataFrame:
     """ZIP, city and county rows per state (lower-case code); nothing is deduplicated.
 
     A page whose URL names no known state is skipped. The code table is a fixed
-    57-row dimension and is broadcast.
+    57-row dimension, broadcast behind a row-count check.
     """
     rows = skip_rows(zip_table_rows(zip_pages))
     codes = state_codes.select("state_name", F.lower("state_code").alias("state"))
     named = rows.withColumn("state_name", page_state_name())
-    return named.join(F.broadcast(codes), "state_name", "inner").select(
+    return named.join(relational.broadcast_bounded(codes), "state_name", "inner").select(
         "state", "row_pos", "zip_code", "city", "county"
     )

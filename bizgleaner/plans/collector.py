@@ -318,6 +318,7 @@ def resume_collection(spark: SparkSession, folder: str, finished=()) -> DataFram
     todo = relational.reuse(todo)
     todo.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("state").parquet(out)
     sinks.write_city_files(sinks.city_file_frame(todo), sessions.output_dir(spark, "city_listings"))
+    # the wanted states are searched states, bounded by the checked code table
     written = spark.read.parquet(out).join(F.broadcast(wanted), "state", "left_semi")
     return written.select(*LISTING_OUTPUT)
 

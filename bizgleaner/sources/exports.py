@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from bizgleaner.functions import csv_records
 from bizgleaner.functions.columns import is_email_list, parse_emails
+from bizgleaner.operators import relational
 from bizgleaner.operators.pages import latest_version
 
 cloudpickle.register_pickle_by_value(csv_records)
@@ -52,13 +53,13 @@ def current_exports(exports: DataFrame) -> DataFrame:
 def with_listing_state(files: DataFrame, state_codes: DataFrame, how: str = "inner") -> DataFrame:
     """Add ``state`` and ``search_city`` from a ``<city>_<st>.csv`` name whose st is a state code.
 
-    The code table is a fixed, small dimension and is broadcast.
+    The code table is a fixed, small dimension, broadcast behind a row-count check.
     """
     codes = state_codes.select(F.lower("state_code").alias("state")).distinct()
     named = files.withColumn("_st", F.regexp_extract("file_name", LISTING_NAME, 2)).withColumn(
         "_city", F.regexp_extract("file_name", LISTING_NAME, 1)
     )
-    joined = named.join(F.broadcast(codes), named["_st"] == codes["state"], how)
+    joined = named.join(relational.broadcast_bounded(codes), named["_st"] == codes["state"], how)
     return joined.withColumn("search_city", F.when(F.col("state").isNotNull(), F.col("_city"))).drop("_st", "_city")
 
 

@@ -90,3 +90,44 @@ def test_left_join_on_keeps_null_keys(spark):
     right = spark.createDataFrame([("a", 1)], "rk string, v int")
     got = relational.left_join_on(left, right, "k", "rk")
     assert rows_of(got, ["k", "rk", "v"]) == sorted([("a", "a", 1), (None, None, None), ("b", None, None)], key=_key)
+
+
+def _plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_broadcast_bounded_marks_only_tables_within_the_bound(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        big = spark.range(100).withColumnRenamed("id", "k")
+        dim = spark.createDataFrame([(i, f"d{i}") for i in range(5)], "k long, v string")
+        within = big.join(relational.broadcast_bounded(dim, max_rows=5), "k")
+        beyond = big.join(relational.broadcast_bounded(dim, max_rows=4), "k")
+        assert "BroadcastHashJoin" in _plan_of(within)
+        assert "BroadcastHashJoin" not in _plan_of(beyond)
+        assert sorted(within.collect()) == sorted(beyond.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_left_join_on_spreads_null_keys_over_partitions(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    coalesce = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    # keep the join's own shuffle partitions, which adaptive coalescing would merge here
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        left = spark.createDataFrame([(None if i % 2 else f"k{i % 10}", i) for i in range(400)], "k string, i int")
+        right = spark.createDataFrame([(f"k{j}", j) for j in range(10)], "rk string, v int")
+        got = relational.left_join_on(left, right, "k", "rk")
+        nulls = got.where(F.col("k").isNull())
+        assert nulls.where(F.col("rk").isNotNull()).count() == 0
+        assert nulls.count() == 200
+        assert nulls.select(F.spark_partition_id()).distinct().count() > 1
+        matched = got.where(F.col("k").isNotNull())
+        assert matched.where(F.col("k") != F.col("rk")).count() == 0
+        assert matched.count() == 200
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", coalesce)
