@@ -7,6 +7,12 @@ latest row per key (ties by id), so copies change nothing and nothing is ever de
 Result tables that must be replaced as a whole per batch are written as numbered
 versions; a version counts once Spark has committed it (``_SUCCESS``), and readers take
 the newest committed one.
+
+So that a batch does not re-read the whole history, the log is compacted every few
+batches (session setting ``bizgleaner.stream.compactEvery``, default 8): a snapshot
+version holds the latest row per key over all batches up to its number, and readers
+take the newest snapshot plus only the log batches after it. The cost of a batch then
+follows the number of distinct keys, not the number of rows ever logged.
 """
 
 from __future__ import annotations
@@ -19,8 +25,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bizgleaner import session as sessions
+from bizgleaner.operators import pages
 from bizgleaner.sources import tables
 
+COMPACT_EVERY_CONF = "bizgleaner.stream.compactEvery"
+COMPACT_EVERY = 8
+
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
     """A stream of the rows of stored table ``name`` in ``folder``, as its files arrive."""
@@ -55,11 +65,64 @@ def append_log(rows: DataFrame, path: str, batch_id: int) -> None:
     rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").partitionBy("batch_id").parquet(path)
 
 
-def read_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """All rows of a change log (without the batch id); empty if nothing was logged yet."""
+def read_log(spark: SparkSession, path: str, schema: T.StructType, after: int | None = None,
+             before: int | None = None) -> DataFrame:
+    """Rows of a change log (without the batch id), of the batches after ``after`` and
+    before ``before`` if given; empty if nothing was logged yet. The batch filters prune
+    the log's partitions."""
     if not _exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    logged = spark.read.schema(_with_batch(schema)).parquet(path)
+    if after is not None:
+        logged = logged.where(F.col("batch_id") > F.lit(after))
+    if before is not None:
+        logged = logged.where(F.col("batch_id") < F.lit(before))
+    return logged.select(*schema.fieldNames())
+
+
+def _with_batch(schema: T.StructType) -> T.StructType:
+    return T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
+
+
+def current_rows(spark: SparkSession, root: str, schema: T.StructType, key: str, order: list[str],
+                 id_col: str, before: int | None = None) -> DataFrame:
+    """The latest logged row per ``key`` (greatest ``order``, ties by ``id_col``).
+
+    Read from the newest committed snapshot under ``root/snapshots`` and the batches of
+    ``root/log`` logged after it; the whole log when there is no snapshot yet. With
+    ``before``, only batches numbered below it count (the state before that batch).
+    """
+    snapshot = latest_version(spark, f"{root}/snapshots", before)
+    if snapshot is None:
+        rows = read_log(spark, f"{root}/log", schema, before=before)
+    else:
+        kept = spark.read.schema(schema).parquet(snapshot).select(*schema.fieldNames())
+        rows = kept.unionByName(
+            read_log(spark, f"{root}/log", schema, after=version_number(snapshot), before=before)
+        )
+    return pages.latest_version(rows, key, order, id_col).select(*schema.fieldNames())
+
+
+def compact(spark: SparkSession, root: str, schema: T.StructType, key: str, order: list[str], id_col: str,
+            batch_id: int) -> str | None:
+    """Write a snapshot of :func:`current_rows` covering batches up to ``batch_id`` when
+    that many batches have been logged since the last one; returns its folder, or None.
+
+    Call after the batch's rows are appended. A replayed batch finds its snapshot (or an
+    equal one) in place; two snapshots of one number hold the same rows.
+    """
+    every = int(spark.conf.get(COMPACT_EVERY_CONF, str(COMPACT_EVERY)))
+    snapshot = latest_version(spark, f"{root}/snapshots")
+    covered = -1 if snapshot is None else version_number(snapshot)
+    if batch_id - covered < every:
+        return None
+    return write_version(current_rows(spark, root, schema, key, order, id_col), f"{root}/snapshots", batch_id)
+
+
+def version_number(path: str) -> int:
+    """The batch number of a version folder written by :func:`write_version`."""
+    name = path.rstrip("/").rsplit("/", 1)[-1]
+    return int(name[1:].split("-")[0])
 
 
 def write_version(rows: DataFrame, root: str, batch_id: int, partition_by: list[str] | None = None) -> str:
