@@ -61,6 +61,24 @@ def latest_version(df: DataFrame, key: str, order: list[str], id_col: str) -> Da
     return kept.distinct()
 
 
+def two_latest(df: DataFrame, key: str, order: list[str], id_col: str) -> DataFrame:
+    """Per ``key``: ``latest_id``, the id of its greatest row by ``order`` (ties by greater
+    id), and ``previous_id``, the same over its rows with another id (null if none).
+
+    Both are partial aggregates on the narrow columns; the second joins the rows to their
+    key's latest id, a join whose hot keys adaptive execution splits.
+    """
+    narrow = df.select(key, *order, id_col)
+    firsts = narrow.groupBy(key).agg(F.max(F.struct(*order, id_col)).alias("_first")).select(
+        key, F.col(f"_first.{id_col}").alias("latest_id")
+    )
+    rest = narrow.join(firsts, key, "inner").where(F.col(id_col) != F.col("latest_id"))
+    seconds = rest.groupBy(key).agg(F.max(F.struct(*order, id_col)).alias("_second")).select(
+        key, F.col(f"_second.{id_col}").alias("previous_id")
+    )
+    return firsts.join(seconds, key, "left")
+
+
 def latest_pages(web_pages: DataFrame) -> DataFrame:
     """One row per distinct url: its fetch with the greatest fetched_at, ties by page_id.
 

@@ -55,6 +55,57 @@ def profile_fields(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select("url", pages.fields_map().alias("fields"))
 
 
+def profile_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per profile URL, each field whose value differs between the URL's two latest fetches.
+
+    The two latest fetches are by fetched_at, ties by page_id; copies of one fetch count
+    once. Fields are the classes of the details block (the link container's value is its
+    link) and ``additional_info``, the info panel's text. A field present in only one
+    fetch is a change from or to null. URLs with one fetch, and URLs neither of whose two
+    fetches is a profile page, give no rows.
+    """
+    web = tables.web_pages(spark, folder)
+    pairs = pages.two_latest(web, "url", ["fetched_at"], "page_id").where(F.col("previous_id").isNotNull())
+    ids = pairs.select(F.col("latest_id").alias("page_id")).unionByName(
+        pairs.select(F.col("previous_id").alias("page_id"))
+    )
+    fetched = web.join(ids.distinct().hint("shuffle_hash"), "page_id", "left_semi")
+    parsed = pages.extract(fetched, ["is_profile", "fields", "additional_info"], keep=["page_id"])
+    # copies of a fetch are identical rows, so their parsed rows are equal: keep one
+    parsed = parsed.dropDuplicates(["page_id"])
+
+    def side(prefix):
+        return parsed.select(
+            F.col("page_id").alias(f"{prefix}_id"),
+            F.col("is_profile").alias(f"_{prefix}_profile"),
+            pages.fields_map().alias(f"_{prefix}_fields"),
+            F.col("additional_info").alias(f"_{prefix}_info"),
+        )
+
+    joined = pairs.join(side("latest"), "latest_id", "inner").join(side("previous"), "previous_id", "inner")
+    joined = joined.where(F.col("_latest_profile") | F.col("_previous_profile"))
+    latest_map, previous_map = F.col("_latest_fields"), F.col("_previous_fields")
+    compared = F.concat(
+        F.transform(
+            F.array_union(F.map_keys(previous_map), F.map_keys(latest_map)),
+            lambda k: F.struct(k.alias("field"), previous_map[k].alias("previous_value"),
+                               latest_map[k].alias("latest_value")),
+        ),
+        F.array(F.struct(F.lit("additional_info").alias("field"), F.col("_previous_info").alias("previous_value"),
+                         F.col("_latest_info").alias("latest_value"))),
+    )
+    changed = F.filter(compared, lambda c: ~c["previous_value"].eqNullSafe(c["latest_value"]))
+    rows = joined.select("url", "previous_id", "latest_id", F.explode(changed).alias("_c"))
+    return rows.select(
+        "url",
+        F.col("previous_id").alias("previous_page_id"),
+        F.col("latest_id").alias("latest_page_id"),
+        "_c.field",
+        "_c.previous_value",
+        "_c.latest_value",
+    )
+
+
 def rename_fields(spark: SparkSession, folder: str) -> DataFrame:
     """The four renamed profile classes as listing columns, null where a page lacks them."""
     m = F.col("fields")
