@@ -172,6 +172,15 @@ def write_state_reports(spark: SparkSession, folder: str) -> DataFrame:
     return sinks.write_state_reports(state_report(spark, folder), sessions.output_dir(spark, "state_reports"))
 
 
+def state_report_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the state reports, then read the written files back and check, per state
+    written by this run, that file-name order and row order within each file give the
+    report order. States the folder holds from other runs are not reported."""
+    path = sessions.output_dir(spark, "state_reports")
+    written = sinks.write_state_reports(state_report(spark, folder), path).select("state")
+    return sinks.report_file_order(spark, path).join(written, "state", "left_semi")
+
+
 def address_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Report rows per address in each state, most frequent first."""
     return cleaning.address_counts(state_report(spark, folder))
