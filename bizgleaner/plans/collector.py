@@ -354,6 +354,31 @@ def refresh_city_listings(spark: SparkSession, folder: str) -> DataFrame:
     return fresh.select(*cols).unionByName(kept_old.select(*cols))
 
 
+def listing_export_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """The export folder after a collection: each city file this run writes becomes a new
+    version of its file name, so the cleaner reads the refreshed cities from it.
+
+    Rows are those of ``listing_exports`` plus one per written city file: export_id above
+    the stored ids (in file name order), the written file's time as written_at, and the
+    file's text as body. Files in the output folder from other runs are not added.
+    """
+    raw = tables.listing_exports(spark, folder)
+    rows = relational.reuse(listings(spark, folder))
+    path = sessions.output_dir(spark, "city_listings")
+    sinks.write_city_files(sinks.city_file_frame(rows), path)
+    names = rows.select(columns.output_name("search_city", "state").alias("file_name")).distinct()
+    written = sinks.read_city_files(spark, path).join(names, "file_name", "left_semi")
+    top = raw.agg(F.max("export_id")).first()[0]
+    ranked = relational.rank_within(written, [], ["file_name", "written_at"], rank_col="_n")
+    versions = ranked.select(
+        (F.lit(top if top is not None else 0).cast("long") + F.col("_n")).alias("export_id"),
+        "file_name",
+        "written_at",
+        "body",
+    )
+    return raw.unionByName(versions)
+
+
 def resume_collection(spark: SparkSession, folder: str, finished=()) -> DataFrame:
     """Restart the collector after a stop: collect only the states not in ``finished``.
 

@@ -117,3 +117,25 @@ def test_crawl_reachability_depths(spark, folder):
     assert rows[(st.HOME + "biz/p1",)]["parent_url"] == st.search("Food%20and%20Beverage", "dallas,%20TX")
     assert rows[("https://www.alder.example/Contact-us",)]["depth"] == 5
     assert (st.HOME + "biz/p3",) not in rows
+
+
+def test_listing_export_versions_make_collected_cities_current(spark, folder):
+    refreshed = collector.listing_export_versions(spark, folder)
+    stored = tables.listing_exports(spark, folder)
+    assert refreshed.count() == stored.count() + 2
+    added = {r["file_name"]: r["export_id"] for r in refreshed.join(stored, "export_id", "left_anti").collect()}
+    assert added == {"fresno_ca.csv": 9, "waco_tx.csv": 10}
+    codes = tables.state_codes(spark, folder)
+    rows = read_listing_exports(refreshed, codes).collect()
+    names = {}
+    for r in rows:
+        names.setdefault((r["state"], r["search_city"]), []).append(r["business_name"])
+    collected = collector.listings(spark, folder).collect()
+    want = {}
+    for r in collected:
+        want.setdefault((r["state"], r["search_city"]), []).append(r["business_name"])
+    for city in (("tx", "waco"), ("ca", "fresno")):
+        assert sorted(names[city], key=str) == sorted(want[city], key=str)
+    old = read_listing_exports(stored, codes).collect()
+    untouched = sorted((r["business_name"] or "") for r in old if r["search_city"] == "dallas")
+    assert sorted((n or "") for n in names[("tx", "dallas")]) == untouched
