@@ -86,12 +86,21 @@ def address_counts(report: DataFrame) -> DataFrame:
 
 
 def duplicate_address_review(report: DataFrame) -> DataFrame:
-    """One line per shared address: row count and the distinct business names sharing it."""
-    grouped = report.groupBy("state", "address").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.array_sort(F.collect_set("business_name")).alias("business_names"),
+    """One line per shared address: row count and the distinct business names sharing it.
+
+    The names are made distinct first, partitioned by (state, address, name), so a hot
+    address is spread over many tasks; the task that builds its list then receives each
+    of its distinct names once, the size of the line it returns.
+    """
+    keys = ["state", "address"]
+    counts = report.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2)
+    names = report.where(F.col("business_name").isNotNull()).select(*keys, "business_name").distinct()
+    lists = names.groupBy(*keys).agg(F.array_sort(F.collect_list("business_name")).alias("business_names"))
+    empty = F.array().cast("array<string>")
+    joined = counts.join(lists, [counts[k].eqNullSafe(lists[k]) for k in keys], "left")
+    return joined.select(
+        *[counts[k] for k in keys], "n", F.coalesce(lists["business_names"], empty).alias("business_names")
     )
-    return grouped.where(F.col("n") >= 2)
 
 
 def invalid_zips(df: DataFrame, prefix: str = "9") -> DataFrame:
