@@ -62,9 +62,34 @@ def output_dir(spark: SparkSession, name: str) -> str:
     return root.rstrip("/") + "/" + name
 
 
+# Scratch folders this process created, per application id; only these are ever removed.
+_CREATED: dict[str, list[str]] = {}
+
+
 def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the shared folder, unique to this run."""
-    return f"{shared_dir(spark)}/bizgleaner-scratch/{name}-{uuid.uuid4().hex[:12]}"
+    """A fresh folder under the shared folder, unique to this run (recorded for :func:`clear_scratch`)."""
+    path = f"{shared_dir(spark)}/bizgleaner-scratch/{name}-{uuid.uuid4().hex[:12]}"
+    _CREATED.setdefault(spark.sparkContext.applicationId, []).append(path)
+    return path
+
+
+def clear_scratch(spark: SparkSession) -> int:
+    """Remove the scratch folders this session's jobs wrote, and nothing else; returns how many.
+
+    DataFrames returned by the jobs may read those folders, so call this only once the
+    caller is done with them (for example at the end of a pipeline run).
+    """
+    paths = _CREATED.pop(spark.sparkContext.applicationId, [])
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    removed = 0
+    for path in paths:
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(conf)
+        if fs.exists(hpath):
+            fs.delete(hpath, True)
+            removed += 1
+    return removed
 
 
 def local_path(path: str) -> str:

@@ -131,3 +131,20 @@ def test_left_join_on_spreads_null_keys_over_partitions(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", coalesce)
+
+
+def test_clear_scratch_removes_only_tables_this_session_wrote(spark, scratch):
+    import os
+
+    from bizgleaner import session as sessions
+
+    keep = os.path.join(sessions.local_path(sessions.shared_dir(spark)), "bizgleaner-scratch", "not-mine")
+    os.makedirs(keep, exist_ok=True)
+    sessions.clear_scratch(spark)  # folders earlier tests wrote
+    table = relational.reuse(spark.range(5), "probe")
+    assert table.count() == 5
+    written = [p for p in os.listdir(os.path.dirname(keep)) if p.startswith("probe-")]
+    assert len(written) == 1
+    assert sessions.clear_scratch(spark) == 1
+    assert not [p for p in os.listdir(os.path.dirname(keep)) if p.startswith("probe-")]
+    assert os.path.isdir(keep)
