@@ -334,8 +334,9 @@ def refresh_city_listings(spark: SparkSession, folder: str) -> DataFrame:
     """Merge a new collection into the export folder: every city searched again replaces its
     old file as a whole, other cities keep theirs.
 
-    The refreshed cities' new files are written (replacing their earlier output);
-    returns the merged listing rows with their source.
+    The refreshed cities' new files are written (replacing their earlier output); a
+    refreshed city without new rows gets a header-only file. Returns the merged listing
+    rows with their source.
     """
     from bizgleaner.sources import exports
 
@@ -348,7 +349,11 @@ def refresh_city_listings(spark: SparkSession, folder: str) -> DataFrame:
     ).distinct()
     kept_old = old.join(searched, ["state", "file_name"], "left_anti").withColumn("source", F.lit("old"))
     fresh = new.withColumn("file_name", columns.output_name("search_city", "state")).withColumn("source", F.lit("new"))
-    sinks.write_city_files(sinks.city_file_frame(new), sessions.output_dir(spark, "city_listings"))
+    out = sessions.output_dir(spark, "city_listings")
+    sinks.write_city_files(sinks.city_file_frame(new), out)
+    # a city searched again without new rows is left empty: its file becomes header-only
+    emptied = searched.join(fresh.select("state", "file_name").distinct(), ["state", "file_name"], "left_anti")
+    sinks.write_empty_city_files(emptied, out)
     cols = ["state", "file_name", "source", "industry", "business_name", "address", "external_link",
             "phone_number", "emails"]
     return fresh.select(*cols).unionByName(kept_old.select(*cols))

@@ -139,3 +139,32 @@ def test_listing_export_versions_make_collected_cities_current(spark, folder):
     old = read_listing_exports(stored, codes).collect()
     untouched = sorted((r["business_name"] or "") for r in old if r["search_city"] == "dallas")
     assert sorted((n or "") for n in names[("tx", "dallas")]) == untouched
+
+
+def test_refresh_leaves_a_searched_city_without_rows_empty(spark, folder):
+    import os
+
+    from bizgleaner import session as sessions
+
+    out = sessions.output_dir(spark, "city_listings")
+    # a file an earlier collection wrote for a city that the new run finds empty
+    stale = spark.createDataFrame(
+        [("tx", "dallas", "Food", "Gone Diner", "1 Old Rd Dallas, TX 75201", None, None, None, [], None)],
+        "state string, search_city string, industry string, business_name string, address string, "
+        "external_link string, phone_number string, additional_info string, emails array<string>, "
+        "business_hours string",
+    )
+    sinks.write_city_files(sinks.city_file_frame(stale), out)
+    merged = collector.refresh_city_listings(spark, folder)
+    assert not merged.where("file_name = 'dallas_tx.csv'").collect()
+    dallas = os.path.join(sessions.local_path(out), "state=tx", "file_name=dallas_tx.csv")
+    assert sorted(f for f in os.listdir(dallas) if not f.startswith(".")) == ["dallas_tx.csv"]
+    with open(os.path.join(dallas, "dallas_tx.csv"), encoding="utf-8") as fh:
+        body = fh.read()
+    assert body == "industry,business name,address,external link,phone number,additional_info,emails,business hours\n"
+    files = sinks.read_city_files(spark, out)
+    back = read_listing_exports(files.withColumn("export_id", files["written_at"].cast("long")),
+                                tables.state_codes(spark, folder))
+    assert not back.where("search_city = 'dallas'").collect()
+    assert sorted(r["business_name"] or "" for r in back.where("search_city = 'waco'").collect()) == sorted(
+        r["business_name"] or "" for r in merged.where("file_name = 'waco_tx.csv'").collect())
