@@ -1,0 +1,59 @@
+"""E-mail extraction and harvesting on the stored pages, against plain Python: the latest
+fetch per URL picked by sorting, the plain e-mail pattern run with ``re``, and home and
+contact pages looked up in a dict. Only the HTML parsing is shared with the library."""
+
+import os
+import re
+
+import pyarrow.parquet as pq
+import pytest
+
+from bizgleaner.functions import markup
+from bizgleaner.functions.columns import EMAIL_PATTERN
+from bizgleaner.plans import collector
+
+
+def latest_facts(folder):
+    rows = pq.read_table(os.path.join(folder, "web_pages.parquet")).to_pylist()
+    best = {}
+    for r in rows:
+        if r["url"] not in best or (r["fetched_at"], r["page_id"]) > (best[r["url"]]["fetched_at"], best[r["url"]]["page_id"]):
+            best[r["url"]] = r
+    parts = ["is_profile", "external_link", "text", "contact_href"]
+    return {url: markup.extract(r["html"], r["final_url"] or r["url"], parts) for url, r in best.items()}
+
+
+def found(facts, url):
+    page = facts.get(url) if url is not None else None
+    if page is None or page["text"] is None:
+        return []
+    return re.findall(EMAIL_PATTERN, page["text"])
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_extract_emails_equals_plain_pattern(spark, data_dir, name):
+    folder = os.path.join(data_dir, name)
+    facts = latest_facts(folder)
+    got = {r["url"]: r["emails"] for r in collector.extract_emails(spark, folder).collect()}
+    expected = {url: (None if f["text"] is None else re.findall(EMAIL_PATTERN, f["text"])) for url, f in facts.items()}
+    assert got == expected
+    assert any(v for v in got.values())
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_harvest_emails_equals_nested_lookups(spark, data_dir, name):
+    folder = os.path.join(data_dir, name)
+    facts = latest_facts(folder)
+    expected = set()
+    for url, f in facts.items():
+        if not f["is_profile"]:
+            continue
+        link = f["external_link"]
+        home = facts.get(link) if link is not None else None
+        contact_url = home["contact_href"] if home is not None else None
+        merged = sorted(set(found(facts, link)) | set(found(facts, contact_url)))
+        expected.add((url, link, contact_url, tuple(merged)))
+    got = {(r["url"], r["external_link"], r["contact_url"], tuple(r["emails"]))
+           for r in collector.harvest_emails(spark, folder).collect()}
+    assert got == expected
+    assert any(row[3] for row in got)
