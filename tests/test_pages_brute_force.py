@@ -1,6 +1,7 @@
-"""E-mail extraction and harvesting on the stored pages, against plain Python: the latest
-fetch per URL picked by sorting, the plain e-mail pattern run with ``re``, and home and
-contact pages looked up in a dict. Only the HTML parsing is shared with the library."""
+"""E-mail extraction, harvesting and first sightings on the stored pages, against plain
+Python: the latest fetch per URL picked by comparison, the plain e-mail pattern run with
+``re``, home, contact and results pages looked up in a dict, and the first sighting as a
+minimum over the planned searches. Only the HTML parsing is shared with the library."""
 
 import os
 import re
@@ -57,3 +58,26 @@ def test_harvest_emails_equals_nested_lookups(spark, data_dir, name):
            for r in collector.harvest_emails(spark, folder).collect()}
     assert got == expected
     assert any(row[3] for row in got)
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_first_seen_equals_minimum_over_searches(spark, data_dir, name):
+    folder = os.path.join(data_dir, name)
+    rows = pq.read_table(os.path.join(folder, "web_pages.parquet")).to_pylist()
+    best = {}
+    for r in rows:
+        if r["url"] not in best or (r["fetched_at"], r["page_id"]) > (best[r["url"]]["fetched_at"], best[r["url"]]["page_id"]):
+            best[r["url"]] = r
+    cards = {url: markup.extract(r["html"], r["final_url"] or r["url"], ["result_links"])["result_links"]
+             for url, r in best.items()}
+    first = {}
+    for s in collector.plan_directory_searches(spark, folder).collect():
+        for pos, href in enumerate(cards.get(s["search_url"], [])):
+            key = (s["city_pos"], s["industry_pos"], pos)
+            if (s["state"], href) not in first or key < first[(s["state"], href)][0]:
+                first[(s["state"], href)] = (key, s["search_city"], s["industry"], s["search_url"])
+    expected = {(st, href, city, ind, k[0], k[1], k[2], url) for (st, href), (k, city, ind, url) in first.items()}
+    got = {(r["state"], r["profile_url"], r["search_city"], r["industry"], r["city_pos"], r["industry_pos"],
+            r["card_pos"], r["search_url"]) for r in collector.first_seen(spark, folder).collect()}
+    assert got == expected
+    assert got
