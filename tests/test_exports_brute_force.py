@@ -1,7 +1,9 @@
 """The export reader on the stored export folders, against Python's csv module: the latest
 version per file name, files named <city>_<st>.csv for a known state, bodies over two bytes,
 each record bound by its own file's header, empty fields as null, records wider than the
-header and a last record left inside an open quote dropped."""
+header and a last record left inside an open quote dropped. The state report is then
+rebuilt from those records with plain filters, the ZIP pattern, a dict lookup of the ZIP
+table and a counter of shared addresses."""
 
 import collections
 import csv
@@ -16,7 +18,8 @@ from bizgleaner.plans import cleaner
 from bizgleaner.sources.exports import LISTING_NAME
 
 
-def brute_force(folder):
+def bound_records(folder):
+    """(export_id, state, fields by header) for every record the reader keeps."""
     exports = pq.read_table(os.path.join(folder, "listing_exports.parquet")).to_pylist()
     codes = {r["state_code"].lower() for r in pq.read_table(os.path.join(folder, "state_codes.parquet")).to_pylist()}
     current = {}
@@ -24,7 +27,7 @@ def brute_force(folder):
         best = current.get(e["file_name"])
         if best is None or (e["written_at"], e["export_id"]) > (best["written_at"], best["export_id"]):
             current[e["file_name"]] = e
-    out = collections.Counter()
+    out = []
     for name, e in current.items():
         m = re.match(LISTING_NAME, name)
         body = e["body"]
@@ -37,13 +40,46 @@ def brute_force(folder):
         for rec in data:
             if len(rec) > len(header):
                 continue
-            fields = dict(zip(header, rec))
+            fields = {h: (v or None) for h, v in zip(header, rec)}
+            out.append((e["export_id"], m.group(2), fields))
+    return out
 
-            def get(h):
-                return fields.get(h) or None
 
-            out[(e["export_id"], m.group(2), get("business name"), get("address"), get("phone number"))] += 1
-    return out
+def brute_force(folder):
+    return collections.Counter(
+        (eid, st, f.get("business name"), f.get("address"), f.get("phone number"))
+        for eid, st, f in bound_records(folder)
+    )
+
+
+ZIP = re.compile(r"\d{5}(?:-\d{4})?$", re.ASCII)
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "sf0.1", "odd"])
+def test_state_report_equals_plain_python(spark, data_dir, name):
+    folder = os.path.join(data_dir, name)
+    zips = collections.defaultdict(list)
+    for z in cleaner.build_zip_table(spark, folder).collect():
+        zips[(z["state"], z["zip_code"])].append((z["city"], z["county"]))
+    joined = []
+    for _, st, f in bound_records(folder):
+        name_, phone, address = f.get("business name"), f.get("phone number"), f.get("address")
+        if (name_ is None and phone is None) or address is None:
+            continue
+        m = ZIP.search(address)
+        if m is None:
+            continue
+        for city, county in zips.get((st, m.group()), []):
+            joined.append((st, name_, address, phone, m.group(), city, county))
+    per_address = collections.Counter((r[0], r[2]) for r in joined)
+    expected = collections.Counter(r + (per_address[(r[0], r[2])] >= 2,) for r in joined)
+    got = collections.Counter(
+        (r["state"], r["business_name"], r["address"], r["phone_number"], r["zip_code"], r["city"], r["county"],
+         r["is_duplicate_address"])
+        for r in cleaner.state_report(spark, folder).collect()
+    )
+    assert got == expected
+    assert sum(got.values()) > 0
 
 
 @pytest.mark.parametrize("name", ["sf0.01", "sf0.1", "odd"])
