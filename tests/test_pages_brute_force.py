@@ -1,7 +1,8 @@
-"""E-mail extraction, harvesting and first sightings on the stored pages, against plain
-Python: the latest fetch per URL picked by comparison, the plain e-mail pattern run with
-``re``, home, contact and results pages looked up in a dict, and the first sighting as a
-minimum over the planned searches. Only the HTML parsing is shared with the library."""
+"""E-mail extraction, harvesting, first sightings and crawl reachability on the stored
+pages, against plain Python: the latest fetch per URL picked by comparison, the plain
+e-mail pattern run with ``re``, home, contact and results pages looked up in a dict, the
+first sighting as a minimum over the planned searches, and a breadth-first search over
+the anchors. Only the HTML parsing is shared with the library."""
 
 import os
 import re
@@ -81,3 +82,32 @@ def test_first_seen_equals_minimum_over_searches(spark, data_dir, name):
             r["card_pos"], r["search_url"]) for r in collector.first_seen(spark, folder).collect()}
     assert got == expected
     assert got
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_crawl_reachability_equals_breadth_first_search(spark, data_dir, name):
+    from bizgleaner.plans import crawl
+
+    folder = os.path.join(data_dir, name)
+    rows = pq.read_table(os.path.join(folder, "web_pages.parquet")).to_pylist()
+    best = {}
+    for r in rows:
+        if r["url"] not in best or (r["fetched_at"], r["page_id"]) > (best[r["url"]]["fetched_at"], best[r["url"]]["page_id"]):
+            best[r["url"]] = r
+    facts = {url: markup.extract(r["html"], r["final_url"] or r["url"], ["is_home", "anchors"]) for url, r in best.items()}
+    reached = {url: (0, None) for url, f in facts.items() if f["is_home"]}
+    level = sorted(reached)
+    depth = 0
+    while level:
+        parents = {}
+        for src in level:
+            for dst in set(facts[src]["anchors"]):
+                if dst in facts and dst not in reached:
+                    parents[dst] = min(parents.get(dst, src), src)
+        depth += 1
+        for dst, src in parents.items():
+            reached[dst] = (depth, src)
+        level = sorted(parents)
+    got = {r["url"]: (r["depth"], r["parent_url"]) for r in crawl.crawl_reachability(spark, folder).collect()}
+    assert got == reached
+    assert max(d for d, _ in got.values()) >= 2
