@@ -4,6 +4,7 @@ e-mail pattern run with ``re``, home, contact and results pages looked up in a d
 first sighting as a minimum over the planned searches, and a breadth-first search over
 the anchors. Only the HTML parsing is shared with the library."""
 
+import collections
 import os
 import re
 
@@ -153,3 +154,34 @@ def test_listings_equal_plain_lookups(spark, data_dir, name):
            for r in collector.listings(spark, folder).collect()}
     assert got == expected
     assert any(row[9] for row in got)
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_zip_table_equals_plain_table_reading(spark, data_dir, name):
+    from urllib.parse import unquote, urlsplit
+
+    from bizgleaner.plans import cleaner
+
+    folder = os.path.join(data_dir, name)
+    codes = {r["state_name"]: r["state_code"].lower()
+             for r in pq.read_table(os.path.join(folder, "state_codes.parquet")).to_pylist()}
+    best = {}
+    for r in pq.read_table(os.path.join(folder, "zip_pages.parquet")).to_pylist():
+        if r["url"] not in best or (r["fetched_at"], r["page_id"]) > (best[r["url"]]["fetched_at"], best[r["url"]]["page_id"]):
+            best[r["url"]] = r
+    expected = collections.Counter()
+    for url, r in best.items():
+        path = urlsplit(url).path.split("/")
+        segment = path[1] if len(path) > 1 else ""
+        state = codes.get(unquote(segment))
+        if state is None:
+            continue
+        table = markup.extract(r["html"], url, ["table_rows"])["table_rows"]
+        for pos, cells in enumerate(table):
+            if pos >= 2:
+                zip_code, city, county = (list(cells) + ["", "", ""])[:3]
+                expected[(state, pos, zip_code, city, county)] += 1
+    got = collections.Counter((r["state"], r["row_pos"], r["zip_code"], r["city"], r["county"])
+                              for r in cleaner.build_zip_table(spark, folder).collect())
+    assert got == expected
+    assert sum(got.values()) > 0
