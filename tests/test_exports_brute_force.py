@@ -91,3 +91,50 @@ def test_read_listing_exports_equals_csv_module(spark, data_dir, name):
     )
     assert got == brute_force(folder)
     assert sum(got.values()) > 0
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "sf0.1", "odd"])
+def test_validate_exports_equals_plain_checks(spark, data_dir, name):
+    from bizgleaner.functions.columns import EMAIL_LIST_PATTERN
+
+    folder = os.path.join(data_dir, name)
+    exports = pq.read_table(os.path.join(folder, "listing_exports.parquet")).to_pylist()
+    codes = {r["state_code"].lower() for r in pq.read_table(os.path.join(folder, "state_codes.parquet")).to_pylist()}
+    latest = {}
+    for e in exports:
+        best = latest.get(e["file_name"])
+        if best is None or (e["written_at"], e["export_id"]) > (best["written_at"], best["export_id"]):
+            latest[e["file_name"]] = e
+    email_list = re.compile(EMAIL_LIST_PATTERN, re.ASCII)
+    files, records = collections.Counter(), collections.Counter()
+    for e in exports:
+        m = re.match(LISTING_NAME, e["file_name"])
+        reasons = []
+        if latest[e["file_name"]]["export_id"] != e["export_id"]:
+            reasons.append("superseded")
+        if not m or m.group(2) not in codes:
+            reasons.append("not_listing_name")
+        if len(e["body"].encode("utf-8")) <= 2:
+            reasons.append("empty")
+        for reason in reasons:
+            files[(e["export_id"], e["file_name"], reason)] += 1
+        if reasons:
+            continue
+        rows = [r for r in csv.reader(io.StringIO(e["body"], newline="")) if r]
+        header, data = rows[0], rows[1:]
+        open_quote = e["body"].count('"') % 2 == 1
+        for i, rec in enumerate(data):
+            if open_quote and i == len(data) - 1:
+                records[(e["export_id"], e["file_name"], "unterminated")] += 1
+            elif len(rec) > len(header):
+                records[(e["export_id"], e["file_name"], "too_many_fields")] += 1
+            emails = dict(zip(header, rec)).get("emails")
+            if emails and not email_list.match(emails):
+                records[(e["export_id"], e["file_name"], "bad_emails")] += 1
+    got_files, got_records = collections.Counter(), collections.Counter()
+    for r in cleaner.validate_exports(spark, folder).collect():
+        target = got_files if r["record_pos"] is None else got_records
+        target[(r["export_id"], r["file_name"], r["reason"])] += 1
+    assert got_files == files
+    assert got_records == records
+    assert sum(files.values()) + sum(records.values()) > 0
