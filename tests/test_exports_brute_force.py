@@ -3,7 +3,8 @@ version per file name, files named <city>_<st>.csv for a known state, bodies ove
 each record bound by its own file's header, empty fields as null, records wider than the
 header and a last record left inside an open quote dropped. The state report is then
 rebuilt from those records with plain filters, the ZIP pattern, a dict lookup of the ZIP
-table and a counter of shared addresses."""
+table and a counter of shared addresses, and its address ranks by counting the rows that
+sort before each row."""
 
 import collections
 import csv
@@ -138,3 +139,23 @@ def test_validate_exports_equals_plain_checks(spark, data_dir, name):
     assert got_files == files
     assert got_records == records
     assert sum(files.values()) + sum(records.values()) > 0
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "sf0.1"])
+def test_sort_by_address_ranks_equal_counting(spark, data_dir, name):
+    folder = os.path.join(data_dir, name)
+    report = [(r["state"], r["address"], r["business_name"], r["phone_number"], r["zip_code"], r["is_duplicate_address"])
+              for r in cleaner.state_report(spark, folder).collect()]
+
+    def key(row):
+        return tuple((v is not None, v or "") for v in row[1:4])  # nulls first, then code points
+
+    expected = collections.Counter(
+        row + (1 + sum(1 for other in report if other[0] == row[0] and key(other) < key(row)),) for row in report
+    )
+    got = collections.Counter(
+        (r["state"], r["address"], r["business_name"], r["phone_number"], r["zip_code"], r["is_duplicate_address"],
+         r["address_rank"])
+        for r in cleaner.sort_by_address(spark, folder).collect()
+    )
+    assert got == expected
