@@ -185,3 +185,20 @@ def test_zip_table_equals_plain_table_reading(spark, data_dir, name):
                               for r in cleaner.build_zip_table(spark, folder).collect())
     assert got == expected
     assert sum(got.values()) > 0
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_first_n_equals_card_prefix(spark, data_dir, name):
+    from bizgleaner.plans import keywords
+
+    folder = os.path.join(data_dir, name)
+    cards = {url: markup.extract(r["html"], r["final_url"] or r["url"], ["result_links"])["result_links"]
+             for url, r in _latest_rows(folder).items()}
+    expected = collections.Counter()
+    for s in keywords.plan_keyword_searches(spark, folder).collect():
+        for pos, href in enumerate(cards.get(s["search_url"], [])[:5]):
+            expected[(s["sheet_id"], s["city_row"], s["industry_row"], pos, href)] += 1
+    got = collections.Counter((r["sheet_id"], r["city_row"], r["industry_row"], r["card_pos"], r["profile_url"])
+                              for r in collector.first_n(spark, folder).collect())
+    assert got == expected
+    assert sum(got.values()) > 0
