@@ -65,14 +65,17 @@ def profile_changes(spark: SparkSession, folder: str) -> DataFrame:
     fetches is a profile page, give no rows.
     """
     web = tables.web_pages(spark, folder)
-    pairs = pages.two_latest(web, "url", ["fetched_at"], "page_id").where(F.col("previous_id").isNotNull())
+    # both narrow tables are read by several branches, so each is computed once
+    pairs = relational.reuse(
+        pages.two_latest(web, "url", ["fetched_at"], "page_id").where(F.col("previous_id").isNotNull()), "fetch_pairs"
+    )
     ids = pairs.select(F.col("latest_id").alias("page_id")).unionByName(
         pairs.select(F.col("previous_id").alias("page_id"))
     )
     fetched = web.join(ids.distinct().hint("shuffle_hash"), "page_id", "left_semi")
     parsed = pages.extract(fetched, ["is_profile", "fields", "additional_info"], keep=["page_id"])
     # copies of a fetch are identical rows, so their parsed rows are equal: keep one
-    parsed = parsed.dropDuplicates(["page_id"])
+    parsed = relational.reuse(parsed.dropDuplicates(["page_id"]), "profile_fetches")
 
     def side(prefix):
         return parsed.select(
@@ -277,12 +280,13 @@ def empty_searches(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- the collector -----------------------------------------------------------------
 
-def listings(spark: SparkSession, folder: str, states=None) -> DataFrame:
+def listings(spark: SparkSession, folder: str, states=None, facts: DataFrame | None = None) -> DataFrame:
     """Collected listings (nothing written): one row per first sighting of a profile per state.
 
-    ``states`` limits the run to those lower-case state codes.
+    ``states`` limits the run to those lower-case state codes. ``facts`` is the parsed
+    page table when the caller already has it (see :func:`_facts`).
     """
-    facts = _facts(spark, folder)
+    facts = _facts(spark, folder) if facts is None else facts
     first = _first_seen(spark, folder, facts)
     if states is not None:
         first = first.where(F.col("state").isin(list(states)))
@@ -343,10 +347,12 @@ def refresh_city_listings(spark: SparkSession, folder: str) -> DataFrame:
     raw = tables.listing_exports(spark, folder)
     current = exports.current_exports(raw).select("export_id", "file_name")
     old = exports.read_listing_exports(raw, tables.state_codes(spark, folder)).join(current, "export_id", "inner")
-    new = relational.reuse(listings(spark, folder))
-    searched = _searches(spark, folder).select(
+    # pages are parsed once; the listings and the searched cities both read the facts
+    facts = _facts(spark, folder)
+    new = relational.reuse(listings(spark, folder, facts=facts))
+    searched = relational.reuse(_searches(spark, folder, facts).select(
         "state", columns.output_name("search_city", "state").alias("file_name")
-    ).distinct()
+    ).distinct(), "searched_cities")
     kept_old = old.join(searched, ["state", "file_name"], "left_anti").withColumn("source", F.lit("old"))
     fresh = new.withColumn("file_name", columns.output_name("search_city", "state")).withColumn("source", F.lit("new"))
     out = sessions.output_dir(spark, "city_listings")
@@ -393,8 +399,9 @@ def resume_collection(spark: SparkSession, folder: str, finished=()) -> DataFram
     uninterrupted run.
     """
     out = sessions.output_dir(spark, "listings")
-    wanted = _searches(spark, folder).select("state").distinct()
-    rows = listings(spark, folder)
+    facts = _facts(spark, folder)
+    wanted = _searches(spark, folder, facts).select("state").distinct()
+    rows = listings(spark, folder, facts=facts)
     todo = rows.where(~F.col("state").isin(list(finished))) if finished else rows
     todo = relational.reuse(todo)
     todo.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("state").parquet(out)
