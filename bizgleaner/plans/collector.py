@@ -172,9 +172,12 @@ def contact_link(spark: SparkSession, folder: str) -> DataFrame:
 
 def follow_links(spark: SparkSession, folder: str) -> DataFrame:
     """Each result card's link resolved to the stored page it points to."""
-    latest = latest_pages(spark, folder)
-    cards = collection.result_cards(pages.extract(latest, ["result_links"], keep=["url"]))
-    return collection.follow_links(cards, latest).select("url", "pos", "href", "page_id", "http_status", "has_page")
+    web = tables.web_pages(spark, folder)
+    cards = collection.result_cards(pages.extract(pages.latest_pages(web), ["result_links"], keep=["url"]))
+    # the lookup needs no HTML: the latest fetch per URL is taken from the narrow columns alone
+    found = pages.latest_version(web.select("url", "fetched_at", "page_id", "http_status"), "url", ["fetched_at"],
+                                 "page_id")
+    return collection.follow_links(cards, found).select("url", "pos", "href", "page_id", "http_status", "has_page")
 
 
 # -- e-mails -----------------------------------------------------------------------

@@ -202,3 +202,20 @@ def test_first_n_equals_card_prefix(spark, data_dir, name):
                               for r in collector.first_n(spark, folder).collect())
     assert got == expected
     assert sum(got.values()) > 0
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_follow_links_equals_dict_lookup(spark, data_dir, name):
+    folder = os.path.join(data_dir, name)
+    best = _latest_rows(folder)
+    expected = collections.Counter()
+    for url, r in best.items():
+        links = markup.extract(r["html"], r["final_url"] or r["url"], ["result_links"])["result_links"]
+        for pos, href in enumerate(links):
+            target = best.get(href)
+            expected[(url, pos, href, target["page_id"] if target else None,
+                      target["http_status"] if target else None, target is not None)] += 1
+    got = collections.Counter((r["url"], r["pos"], r["href"], r["page_id"], r["http_status"], r["has_page"])
+                              for r in collector.follow_links(spark, folder).collect())
+    assert got == expected
+    assert any(k[5] for k in got)
