@@ -219,3 +219,19 @@ def test_follow_links_equals_dict_lookup(spark, data_dir, name):
                               for r in collector.follow_links(spark, folder).collect())
     assert got == expected
     assert any(k[5] for k in got)
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_empty_searches_equal_dict_lookup(spark, data_dir, name):
+    folder = os.path.join(data_dir, name)
+    cards = {url: markup.extract(r["html"], r["final_url"] or r["url"], ["result_links"])["result_links"]
+             for url, r in _latest_rows(folder).items()}
+    expected = collections.Counter()
+    for s in collector.plan_directory_searches(spark, folder).collect():
+        page = cards.get(s["search_url"])
+        reason = "no_page" if page is None else ("no_cards" if not page else None)
+        if reason:
+            expected[(s["state"], s["search_url"], s["city_pos"], s["industry_pos"], reason)] += 1
+    got = collections.Counter((r["state"], r["search_url"], r["city_pos"], r["industry_pos"], r["reason"])
+                              for r in collector.empty_searches(spark, folder).collect())
+    assert got == expected
