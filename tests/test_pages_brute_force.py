@@ -235,3 +235,15 @@ def test_empty_searches_equal_dict_lookup(spark, data_dir, name):
     got = collections.Counter((r["state"], r["search_url"], r["city_pos"], r["industry_pos"], r["reason"])
                               for r in collector.empty_searches(spark, folder).collect())
     assert got == expected
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_cross_state_profiles_equal_grouping(spark, data_dir, name):
+    folder = os.path.join(data_dir, name)
+    states = collections.defaultdict(list)
+    for r in collector.first_seen(spark, folder).collect():
+        states[r["profile_url"]].append(r["state"])
+    expected = {url: (len(s), sorted(s)) for url, s in states.items() if len(s) >= 2}
+    got = {r["profile_url"]: (r["n_states"], list(r["states"]))
+           for r in collector.cross_state_profiles(spark, folder).collect()}
+    assert got == expected
