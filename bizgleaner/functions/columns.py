@@ -13,8 +13,9 @@ EMAIL_PATTERN = r"[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}"
 EMAIL_PATTERN_GUARDED = r"(?:\G|(?<![a-zA-Z0-9._%+-]))" + EMAIL_PATTERN
 # A ZIP code or ZIP+4 at the very end of an address (or before one final line feed).
 ZIP_PATTERN = r"(?d)\d{5}(-\d{4})?$"
-# A list literal of single-quoted strings, as written for the emails column.
-EMAIL_LIST_PATTERN = r"^\[(\s*'[^']*'\s*(,\s*'[^']*'\s*)*)?\]$"
+# A list literal of single-quoted strings, as written for the emails column. The quantifiers
+# are possessive, since a group that may backtrack takes stack space for every list item.
+EMAIL_LIST_PATTERN = r"^\[(?:\s*+'[^']*+'\s*+(?:,\s*+'[^']*+'\s*+)*+)?\]$"
 
 
 def _col(c) -> Column:

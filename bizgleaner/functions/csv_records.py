@@ -70,16 +70,19 @@ def split_records(body):
 
 
 def header_names(fields):
-    """Column names of a header record; a repeated name gets a ``.1``, ``.2`` suffix."""
+    """Column names of a header record; a repeated name gets the first free ``.1``, ``.2`` ... suffix."""
+    taken = set(fields)
     seen = {}
     names = []
     for name in fields:
+        unique = name
         if name in seen:
-            seen[name] += 1
-            names.append(f"{name}.{seen[name]}")
-        else:
-            seen[name] = 0
-            names.append(name)
+            while unique in taken:
+                seen[name] += 1
+                unique = f"{name}.{seen[name]}"
+            taken.add(unique)
+        seen.setdefault(name, 0)
+        names.append(unique)
     return names
 
 

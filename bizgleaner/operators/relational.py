@@ -36,9 +36,15 @@ def _sort_cols(order) -> list[Column]:
 
 
 def _ranged(df: DataFrame, group: list[str], order, partitions: int | None) -> DataFrame:
+    """``df`` with ``_range``, the number of the range that a row's sort key lies in.
+
+    Range bounds come from a sample, and two plans over the same rows may sample
+    differently. The ranged rows are therefore written once, so that every branch that
+    reads them sees the same ranges.
+    """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(g).asc_nulls_first() for g in group] + _sort_cols(order)
-    return df.repartitionByRange(n, *keys).withColumn("_range", F.spark_partition_id())
+    return reuse(df.repartitionByRange(n, *keys).withColumn("_range", F.spark_partition_id()), "ranges")
 
 
 def rank_within(df: DataFrame, group: list[str], order, rank_col: str = "rank",
@@ -106,13 +112,14 @@ def mark_shared(df: DataFrame, keys: list[str], flag: str, min_count: int = 2,
                 keys_present: bool = False) -> DataFrame:
     """Add ``flag``: true on every row whose ``keys`` occur on ``min_count`` or more rows.
 
-    Rows are counted by a partial aggregate and the counts joined back; a key held by a
-    large share of rows is a skewed join partition, which adaptive execution splits.
+    Rows are counted by a partial aggregate and the counts written before they are joined
+    back. Both sides of the join are then shuffled for it, so adaptive execution can split
+    the partition of a key that a large share of the rows hold.
     Rows with a null key are never shared; they are set aside so they do not all hash
     to one partition. ``keys_present=True`` says the caller's rows have no null key,
     which saves that split and a third read of the input.
     """
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    counts = reuse(df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")), "key-counts")
     if keys_present:
         return df.join(counts, keys, "inner").withColumn(flag, F.col("_n") >= min_count).select(*df.columns, flag)
     present = F.lit(True)

@@ -163,20 +163,20 @@ def clean_state_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Union the city exports per state, drop incomplete rows, add city and county by ZIP,
     mark shared addresses and write sorted per-state reports; returns the report rows."""
     run = run_cleaner(parsed_listing_exports(spark, folder), build_zip_table(spark, folder),
-                      sessions.output_dir(spark, "state_reports"))
+                      sessions.run_dir(spark, "state_reports"))
     return run.report
 
 
 def write_state_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Write each state's cleaned report sorted by address; one row per state written."""
-    return sinks.write_state_reports(state_report(spark, folder), sessions.output_dir(spark, "state_reports"))
+    return sinks.write_state_reports(state_report(spark, folder), sessions.run_dir(spark, "state_reports"))
 
 
 def state_report_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write the state reports, then read the written files back and check, per state
     written by this run, that file-name order and row order within each file give the
     report order. States the folder holds from other runs are not reported."""
-    path = sessions.output_dir(spark, "state_reports")
+    path = sessions.run_dir(spark, "state_reports")
     written = sinks.write_state_reports(state_report(spark, folder), path).select("state")
     return sinks.report_file_order(spark, path).join(written, "state", "left_semi")
 

@@ -299,13 +299,13 @@ def listings(spark: SparkSession, folder: str, states=None, facts: DataFrame | N
 def collect_listings(spark: SparkSession, folder: str) -> DataFrame:
     """The collector end to end: listings per state, written as one CSV per searched city."""
     rows = relational.reuse(listings(spark, folder))
-    sinks.write_city_listings(rows, sessions.output_dir(spark, "city_listings"), materialized=True)
+    sinks.write_city_listings(rows, sessions.run_dir(spark, "city_listings"), materialized=True)
     return rows
 
 
 def write_city_listings(spark: SparkSession, folder: str) -> DataFrame:
     """Write collected listings as one headed CSV per state and city; one row per file written."""
-    return sinks.write_city_listings(listings(spark, folder), sessions.output_dir(spark, "city_listings"))
+    return sinks.write_city_listings(listings(spark, folder), sessions.run_dir(spark, "city_listings"))
 
 
 LATEST_PAGES_SQL = """
@@ -378,7 +378,7 @@ def listing_export_versions(spark: SparkSession, folder: str) -> DataFrame:
     """
     raw = tables.listing_exports(spark, folder)
     rows = relational.reuse(listings(spark, folder))
-    path = sessions.output_dir(spark, "city_listings")
+    path = sessions.run_dir(spark, "city_listings")
     sinks.write_city_files(sinks.city_file_frame(rows), path)
     names = rows.select(columns.output_name("search_city", "state").alias("file_name")).distinct()
     written = sinks.read_city_files(spark, path).join(names, "file_name", "left_semi")
@@ -410,6 +410,11 @@ def resume_collection(spark: SparkSession, folder: str, finished=()) -> DataFram
     todo.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("state").parquet(out)
     sinks.write_city_files(sinks.city_file_frame(todo), sessions.output_dir(spark, "city_listings"))
     # the wanted states are searched states, bounded by the checked code table
+    done = todo.select("state").distinct()
+    if finished:
+        done = done.union(spark.createDataFrame([(state,) for state in finished], "state string"))
+    # partial output of a state that ended without rows is not part of the result
+    wanted = wanted.join(done, "state", "left_semi")
     written = spark.read.parquet(out).join(F.broadcast(wanted), "state", "left_semi")
     return written.select(*LISTING_OUTPUT)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,14 +42,16 @@ def build_session(master: str = "local[*]", app_name: str = "bizgleaner", shuffl
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for written tables.
 
-    ``spark.checkpoint.dir`` when the session names one; otherwise a folder under the
-    session's warehouse (``spark.sql.warehouse.dir``), the location the cluster uses for
-    its managed tables. Never a machine-local temporary folder.
+    ``spark.checkpoint.dir`` when the session names one. A local session may do without:
+    it then uses a folder under its warehouse (``spark.sql.warehouse.dir``). On a cluster
+    that default would be a folder of the driver's machine, so a session there must name one.
     """
     path = spark.sparkContext.getCheckpointDir()
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         path = warehouse.rstrip("/") + "/bizgleaner-shared"
     return path.rstrip("/")
@@ -62,6 +65,15 @@ def output_dir(spark: SparkSession, name: str) -> str:
     return root.rstrip("/") + "/" + name
 
 
+def run_dir(spark: SparkSession, name: str) -> str:
+    """A new folder for the complete output of one run, beside :func:`output_dir`.
+
+    Runs never share a folder, so a run that no longer produces a file leaves none behind;
+    folder names sort by time.
+    """
+    return f"{output_dir(spark, name + '-runs')}/{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+
+
 # Scratch folders this process created, per application id; only these are ever removed.
 _CREATED: dict[str, list[str]] = {}
 

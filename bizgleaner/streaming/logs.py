@@ -33,11 +33,14 @@ COMPACT_EVERY = 8
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
-    """A stream of the rows of stored table ``name`` in ``folder``, as its files arrive."""
-    reader = spark.readStream.schema(tables.SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    """A stream of the rows of stored table ``name`` in ``folder``, as its files arrive.
+
+    The table may be single files or folders of part files.
+    """
+    reader = spark.readStream.schema(tables.SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
 def stream_root(spark: SparkSession, job: str, source: str) -> str:
