@@ -109,11 +109,11 @@ def _fold(red: State, blue: State) -> None:
                 a.to[symbol] = b.to[symbol]
 
 
-def infer_automaton(strings: list[str], alpha: float = 0.05) -> list[tuple[float, dict[str, tuple[float, int]]]]:
+def infer_automaton(strings: list[str], alpha: float = 0.05) -> list[dict[str, tuple[float, int]]]:
     """Probabilistic automaton of the strings' character classes.
 
-    Returned as a list of states ``(log P(end), {symbol: (log P(symbol), next state)})``,
-    the first being the start.
+    Returned as a list of states ``{symbol: (log of its probability, next state)}``, the
+    first being the start.
     """
     root = State()
     for string in strings:
@@ -140,58 +140,70 @@ def infer_automaton(strings: list[str], alpha: float = 0.05) -> list[tuple[float
             known = {id(k) for k in kept}
             at = next((i for i, k in enumerate(kept) if any(id(s) not in known for s in k.to.values())), at)
     number = {id(k): i for i, k in enumerate(kept)}
-    return [
-        (
-            math.log((k.ended + 0.1) / (k.passed + 1)),
-            {s: (math.log((n + 0.1) / (k.passed + 1)), number[id(k.to[s])]) for s, n in k.left.items()},
-        )
-        for k in kept
-    ]
+    return [{s: (math.log(n / (k.passed - k.ended)), number[id(k.to[s])]) for s, n in k.left.items()} for k in kept]
 
 
-# Log probability of a symbol that a state has never seen.
-UNSEEN = math.log(0.002)
+# Log probability of a symbol that a state has never seen: one of them makes a token untypical.
+UNSEEN = math.log(1e-9)
 
 
 def log_likelihood(automaton: list, string: str) -> float:
     """Mean log probability of a symbol of the string; an unseen symbol stays in its state."""
     total, state = 0.0, 0
     for symbol in string.translate(_CLASSES):
-        p, state = automaton[state][1].get(symbol, (UNSEEN, state))
+        p, state = automaton[state].get(symbol, (UNSEEN, state))
         total += p
-    return (total + automaton[state][0]) / (len(string) + 1)
+    return total / len(string)
 
 
 @dataclass
 class Formats:
-    """Credential automata by kind, the ordinary one, and the least score of a credential."""
+    """Credential automata by kind, the ordinary one, and what scores a credential has.
+
+    ``usual`` is the range of likelihoods in which nearly all examples of a kind lie, and
+    ``least`` how much likelier than ordinary text an example is at least.
+    """
 
     credentials: dict[str, list]
-    ordinary: list
-    least: dict[str, float]
+    usual: dict[str, tuple[float, float]]
+    ordinary: list = field(default_factory=list)
+    least: dict[str, float] = field(default_factory=dict)
+
+    def likely(self, token: str) -> dict[str, float]:
+        """The token's likelihood by each kind of which it is typical."""
+        scores = {kind: log_likelihood(automaton, token) for kind, automaton in self.credentials.items()}
+        return {kind: s for kind, s in scores.items() if self.usual[kind][0] <= s <= self.usual[kind][1]}
 
-    def score(self, token: str) -> float:
-        """How far the token's best credential score passes that format's limit; positive: a credential."""
-        usual = log_likelihood(self.ordinary, token)
-        return max(log_likelihood(a, token) - usual - self.least[kind] for kind, a in self.credentials.items())
+    def is_credential(self, token: str) -> bool:
+        likely = self.likely(token)
+        ordinary = log_likelihood(self.ordinary, token) if likely else 0.0
+        return any(s - ordinary >= self.least[kind] for kind, s in likely.items())
 
 
 def fit_formats(examples: dict[str, list[str]]) -> Formats | None:
-    """Infer all automata; a kind's limit lets nine tenths of its own examples pass.
+    """Infer all automata. None without both sorts of examples.
 
-    A limit is at least half a nat per symbol, so that a token must look clearly more
-    like a credential than like ordinary text. None without both sorts of examples.
+    Ordinary tokens may hold credentials that no pattern found; those that are typical of a
+    kind are left out of the ordinary automaton. Nine tenths of a kind's examples reach its
+    ``least``, which is half a nat per symbol or more.
     """
-    labelled = {k: v for k, v in examples.items() if k != ORDINARY and len(v) >= 5}
-    if not labelled or not examples.get(ORDINARY):
+    labelled = {k: sorted(v) for k, v in examples.items() if k != ORDINARY and len(v) >= 5}
+    if not labelled:
+        return None
+    credentials, usual = {k: infer_automaton(v) for k, v in labelled.items()}, {}
+    for kind, automaton in credentials.items():
+        scores = sorted(log_likelihood(automaton, s) for s in labelled[kind])
+        cut = len(scores) // 50
+        usual[kind] = scores[cut], scores[-1 - cut]
+    formats = Formats(credentials, usual)
+    others = [s for s in sorted(examples.get(ORDINARY, ())) if not formats.likely(s)]
+    if not others:
         return None
-    ordinary = infer_automaton(sorted(examples[ORDINARY]))
-    credentials = {k: infer_automaton(sorted(v)) for k, v in labelled.items()}
-    least = {}
+    formats.ordinary = infer_automaton(others)
     for kind, automaton in credentials.items():
-        scores = sorted(log_likelihood(automaton, s) - log_likelihood(ordinary, s) for s in labelled[kind])
-        least[kind] = max(0.5, scores[len(scores) // 10])
-    return Formats(credentials, ordinary, least)
+        gains = sorted(log_likelihood(automaton, s) - log_likelihood(formats.ordinary, s) for s in labelled[kind])
+        formats.least[kind] = max(0.5, gains[len(gains) // 10])
+    return formats
 
 
 def gather_examples(docs: DataFrame, text_col: str = "text", limit: int = EXAMPLES) -> dict[str, list[str]]:
@@ -241,7 +253,7 @@ def _finder(formats: Formats | None):
         found = [(start, KINDS.index(kind), kind, end) for start, end, kind, _ in known]
         if formats:
             found += [(start, len(KINDS), INFERRED, end) for start, end, token in other_tokens(text or "", known)
-                      if formats.score(token) > 0]
+                      if formats.is_credential(token)]
         return [f"{kind}:{start}:{end}" for start, _, kind, end in sorted(found)]
 
     return spans
