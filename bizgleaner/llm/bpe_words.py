@@ -10,9 +10,12 @@ from __future__ import annotations
 
 import os
 import re
+from functools import cache
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,7 +25,7 @@ from bizgleaner.llm.rows import annotate, shuffle_partitions, struct
 VOCABULARY = "byte_bpe_50k.json"
 
 # Characters of text whose words are gathered together (one group of the word join).
-CHUNK_CHARS = 16_000_000
+CHUNK_CHARS = 8_000_000
 
 _NOT_ALONE = re.compile(r" \s|\s ")
 _BEFORE_LONE_SPACE = re.compile(r"(?<!\s)(?= (?!\s))")
@@ -33,6 +36,7 @@ def vocabulary_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
+@cache
 def load_tokenizer(path: str):
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
@@ -52,10 +56,29 @@ def split_words(text: str) -> list[str]:
     return text.replace(" ", "\0 ").split("\0")
 
 
-def encode_words(tokenizer, words: list[str]) -> list[bytes]:
-    """Each word's ids as little-endian unsigned 32-bit integers."""
-    found = tokenizer.encode_batch_fast(words, add_special_tokens=False)
-    return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
+def encode_words(tokenizer, words: list[str], at_once: int = 5_000) -> list[bytes]:
+    """Each word's ids as little-endian unsigned 32-bit integers.
+
+    The tokenizer's results are much larger than the ids, so few of them are held at once.
+    """
+    ids: list[bytes] = []
+    for start in range(0, len(words), at_once):
+        found = tokenizer.encode_batch_fast(words[start:start + at_once], add_special_tokens=False)
+        ids += [np.array(e.ids, "<u4").tobytes() for e in found]
+    return ids
+
+
+def pack_list(values: list[bytes]) -> bytes:
+    """Byte strings as one compressed string: their number, their lengths, themselves."""
+    lengths = np.fromiter(map(len, values), "<u4", len(values))
+    return zstandard.compress(np.uint32(len(values)).tobytes() + lengths.tobytes() + b"".join(values), 3)
+
+
+def unpack_list(packed: bytes) -> list[bytes]:
+    data = zstandard.decompress(packed)
+    n = int(np.frombuffer(data, "<u4", 1)[0])
+    ends = (4 + 4 * n + np.cumsum(np.frombuffer(data, "<u4", n, 4), dtype=np.int64)).tolist()
+    return [data[i:j] for i, j in zip([4 + 4 * n, *ends], ends)]
 
 
 def encode_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text",
@@ -63,11 +86,12 @@ def encode_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", t
     """(``id_col``, ``token_ids``) of every row: the ids of its whole text, special strings included.
 
     Rows are dealt into chunks of about ``chunk_chars`` characters by a hash. Each chunk
-    lists its distinct words; all chunks' words meet in one table, partitioned and sorted
-    by word, where a word is encoded once; the ids go back to the chunks, which put them
-    together by position. A word has at most one row per chunk, so frequent words are no
-    hot keys. Texts cross the shuffle compressed. Null and empty texts have no ids. One
-    row comes out for each row that goes in, with repeated and null ids as they are.
+    lists its distinct words by buckets, again by a hash; a bucket receives the lists of
+    all chunks, encodes each distinct word once, and answers every chunk, which puts the
+    ids together by position. A word is at most once in a chunk's list, so frequent words
+    weigh no more than others. Texts and lists cross the shuffle compressed. Null and empty
+    texts have no ids. One row comes out for each row that goes in, with repeated and null
+    ids as they are.
     """
     size = docs.agg(F.sum(F.length(text_col))).first()[0] or 0
     chunks = max(shuffle_partitions(docs), -(-size // chunk_chars))
@@ -78,61 +102,57 @@ def encode_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", t
     )
     packed = annotate(rows, "text", {"text": "binary"}, _compress).repartition("chunk")
 
-    def distinct_words(table: pa.Table) -> pa.Table:
-        words = _chunk_words(table.column("text"))
+    def list_words(table: pa.Table) -> pa.Table:
+        lists = _word_lists(table.column("text"), chunks)
         return pa.table({
-            "chunk": pa.repeat(table.column("chunk")[0], len(words)),
-            "slot": pa.array(range(len(words)), pa.int32()), "word": pa.array(words, pa.string()),
+            "bucket": pa.array(lists, pa.int32()), "chunk": pa.repeat(table.column("chunk")[0], len(lists)),
+            "words": pa.array([pack_list([w.encode() for w in words]) for words in lists.values()], pa.binary()),
         })
 
-    def encode(batches):
-        tokenizer = load_tokenizer(vocabulary)
-        for batch in batches:
-            words = batch.column("word").dictionary_encode()
-            ids = pa.array(encode_words(tokenizer, words.dictionary.to_pylist()), pa.binary())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("chunk"), batch.column("slot"), ids.take(words.indices)], names=["chunk", "slot", "ids"]
-            )
-
-    def put_together(table: pa.Table, replies: pa.Table) -> pa.Table:
-        words = _chunk_words(table.column("text"))
-        ids = [b""] * len(words)
-        for slot, found in zip(replies.column("slot").to_pylist(), replies.column("ids").to_pylist()):
-            ids[slot] = found
-        known = dict(zip(words, ids))
+    def encode_bucket(table: pa.Table) -> pa.Table:
+        lists = [unpack_list(words) for words in table.column("words").to_pylist()]
+        distinct = list(set().union(*lists))
+        ids = dict(zip(distinct, encode_words(load_tokenizer(vocabulary), [w.decode() for w in distinct])))
+        answers = [pack_list([ids[w] for w in words]) for words in lists]
+        return pa.table({"chunk": table.column("chunk"), "bucket": table.column("bucket"),
+                         "ids": pa.array(answers, pa.binary())})
+
+    def put_together(table: pa.Table, answers: pa.Table) -> pa.Table:
+        lists, known = _word_lists(table.column("text"), chunks), {}
+        for bucket, ids in zip(answers.column("bucket").to_pylist(), answers.column("ids").to_pylist()):
+            known.update(zip(lists[bucket], unpack_list(ids), strict=True))
         texts = (b"".join(map(known.__getitem__, split_words(t))) for t in _texts(table.column("text")))
-        arrays = [np.frombuffer(x, dtype="<u4").astype(np.int32) for x in texts]
+        arrays = [np.frombuffer(x, "<i4") for x in texts]
         return pa.table({id_col: table.column("id"), "token_ids": pa.array(arrays, pa.list_(pa.int32()))})
 
-    words = packed.groupBy("chunk").applyInArrow(distinct_words, "chunk int, slot int, word string")
-    encoded = words.repartition("word").sortWithinPartitions("word").mapInArrow(
-        encode, "chunk int, slot int, ids binary")
+    words = packed.groupBy("chunk").applyInArrow(list_words, "bucket int, chunk int, words binary")
+    encoded = words.groupBy("bucket").applyInArrow(encode_bucket, "chunk int, bucket int, ids binary")
     schema = T.StructType([T.StructField(id_col, id_field.dataType), *struct({"token_ids": "ints"}).fields])
     return packed.groupBy("chunk").cogroup(encoded.groupBy("chunk")).applyInArrow(put_together, schema)
 
 
 def _compress():
-    import zstandard
-
     pack = zstandard.ZstdCompressor(level=3).compress
     return lambda texts: [[pack((t or "").encode()) for t in texts]]
 
 
 def _texts(column: pa.ChunkedArray):
-    import zstandard
-
     unpack = zstandard.ZstdDecompressor().decompress
     return (unpack(x.as_py()).decode() for x in column)
 
 
-def _chunk_words(column: pa.ChunkedArray) -> list[str]:
-    """The distinct words of a chunk in an order that does not depend on that of its rows."""
+def _word_lists(column: pa.ChunkedArray, buckets: int) -> dict[int, list[str]]:
+    """A chunk's distinct words by bucket, in an order that does not depend on that of its rows."""
     words: set[str] = set()
     for text in _texts(column):
         words.update(split_words(text))
-    return sorted(words)
+    lists: dict[int, list[str]] = {}
+    for word in sorted(words):
+        lists.setdefault(crc32(word.encode()) % buckets, []).append(word)
+    return lists
 
 
+@cache
 def piece_table(vocabulary: str) -> list[bytes]:
     """The bytes of each id. The vocabulary bounds the table, whatever the size of the corpus."""
     tokenizer = load_tokenizer(vocabulary)
@@ -148,15 +168,20 @@ def piece_table(vocabulary: str) -> list[bytes]:
     return pieces
 
 
-def decode_documents(encoded: DataFrame, vocabulary: str, ids_col: str = "token_ids") -> DataFrame:
-    """``encoded`` with ``decoded``: the text of each row's ids, special tokens included.
+def decoder(vocabulary: str):
+    """A function from ids to their text: pieces joined to the ids from the vocabulary's own table.
 
-    The pieces are joined to the ids inside each task, from the vocabulary's own table.
     Bytes that are no UTF-8 become U+FFFD; null ids give an empty text.
     """
+    piece = piece_table(vocabulary).__getitem__
+    return lambda ids: b"".join(map(piece, ids or ())).decode("utf-8", "replace")
+
+
+def decode_documents(encoded: DataFrame, vocabulary: str, ids_col: str = "token_ids") -> DataFrame:
+    """``encoded`` with ``decoded``: the text of each row's ids, special tokens included (see :func:`decoder`)."""
 
     def prepare():
-        piece = piece_table(vocabulary).__getitem__
-        return lambda rows: [[b"".join(map(piece, ids or ())).decode("utf-8", "replace") for ids in rows]]
+        decode = decoder(vocabulary)
+        return lambda rows: [[decode(ids) for ids in rows]]
 
     return annotate(encoded, ids_col, {"decoded": "string"}, prepare)

@@ -125,14 +125,12 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's token ids and the text that they decode to, as hashes."""
     vocabulary = bpe_words.vocabulary_path()
     encoded = bpe_words.encode_documents(_texts(spark, folder), vocabulary)
-    decoded = bpe_words.decode_documents(encoded, vocabulary)
-    hashed = annotate(decoded, "token_ids", {"n_tokens": "long", "ids_sha256": "string"}, _hash_ids, keep_source=False)
-    return hashed.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
 
+    def prepare():
+        decode = bpe_words.decoder(vocabulary)
+        sha = lambda data: hashlib.sha256(data).hexdigest()
+        return lambda rows: [list(map(len, rows)), [sha(np.array(ids, "<u4").tobytes()) for ids in rows],
+                             [sha(decode(ids).encode()) for ids in rows]]
 
-def _hash_ids():
-    def digest(rows):
-        ids = [np.array(r or (), "<u4") for r in rows]
-        return [[len(x) for x in ids], [hashlib.sha256(x.tobytes()).hexdigest() for x in ids]]
-
-    return digest
+    digests = {"n_tokens": "long", "ids_sha256": "string", "decoded_sha256": "string"}
+    return annotate(encoded, "token_ids", digests, prepare, keep_source=False)
