@@ -2,7 +2,7 @@
 and harvesting e-mail addresses from business home and contact pages.
 
 All page lookups go through one narrow table of facts extracted from the latest fetch
-of every URL (see :func:`page_facts`), so HTML is parsed once per job and never shuffled.
+of every URL (see :func:`page_facts`), so HTML is parsed once per job. It crosses one shuffle, which keeps the latest fetches.
 """
 
 from __future__ import annotations
