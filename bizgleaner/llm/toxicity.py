@@ -36,6 +36,10 @@ ENTRIES = 2_000
 # Share of the documents labelled 1 that an entry must explain, beyond those explained before it.
 MIN_SHARE = 0.02
 
+# Share of them at which an entry counts whatever else explains them; copies of one document
+# are too few to reach it.
+OWN_SHARE = 0.1
+
 # Lengths of word beginnings that may become entries.
 SHORTEST, LONGEST = 4, 16
 
@@ -92,12 +96,12 @@ class Lexicon:
 
 def learn_lexicon(labelled: DataFrame, text_col: str = "text", label_col: str = "label",
                   entries: int = ENTRIES) -> Lexicon:
-    """The fewest word beginnings that explain the documents labelled 1.
+    """Few word beginnings that explain the documents labelled 1.
 
     Spark counts the word beginnings of all given documents. Those that hardly occur
     outside documents labelled 1 are taken in turn, the one first that is in most of the
-    documents not explained yet; of equals the longest, which is the most specific. Their
-    weight is the logarithm of the odds. ``labelled`` must be bounded, as it is from
+    documents not explained yet; of equals the longest, which is the most specific. Those in
+    a tenth of the documents labelled 1 are taken in any case. Weights are log odds. ``labelled`` must be bounded, as it is from
     :func:`bizgleaner.llm.labelled.sample_labels`.
     """
     labelled = labelled.select(text_col, F.col(label_col).cast("int").alias("label"))
@@ -120,17 +124,21 @@ def learn_lexicon(labelled: DataFrame, text_col: str = "text", label_col: str =
     found = places.join(F.broadcast(strong), "entry").groupBy("entry", "toxic", "clean").agg(
         F.collect_set("row").alias("rows")).collect()
     n_toxic, n_clean = (numbered.where(F.col("label") == k).count() for k in (1, 0))
-    counts = {r.entry: (r.toxic, r.clean) for r in found}
-    weights: dict[str, float] = {}
+    chosen: list[str] = []
     unexplained = {r.entry: set(r.rows) for r in found}
-    while unexplained and len(weights) < entries:
+    while unexplained and len(chosen) < entries:
         best = max(unexplained, key=lambda e: (len(unexplained[e]), len(e), e))
         explained = unexplained.pop(best)
         if len(explained) < max(3, MIN_SHARE * n_toxic):
             break
-        toxic, clean = counts[best]
-        weights[best] = math.log((toxic + 0.5) / (n_toxic + 1)) - math.log((clean + 0.5) / (n_clean + 1))
+        chosen.append(best)
         unexplained = {e: left for e, rows in unexplained.items() if (left := rows - explained)}
+    frequent = [r for r in found if len(r.rows) >= max(3, OWN_SHARE * n_toxic)]
+    for r in sorted(frequent, key=lambda r: (-len(r.rows), -len(r.entry), r.entry)):
+        if not any(r.entry.startswith(e) or e.startswith(r.entry) for e in chosen):
+            chosen.append(r.entry)
+    weights = {r.entry: math.log((r.toxic + 0.5) / (n_toxic + 1)) - math.log((r.clean + 0.5) / (n_clean + 1))
+               for r in found if r.entry in set(chosen)}
     lexicon = Lexicon({e: w for e, w in weights.items() if w > 0})
     scored = annotate(numbered, text_col, {"density": "double"}, _densities(lexicon), keep_source=False)
     low, high = (scored.where(F.col("label") == k).agg(F.percentile("density", F.lit(q))).first()[0] or 0.0
