@@ -12,6 +12,11 @@ from bizgleaner.operators import relational
 from bizgleaner.sources.exports import LISTING_COLUMNS
 
 ZIP_COLUMNS = ["zip_code", "city", "county"]
+# Texts that spreadsheets and CSV tools write for a missing value; case and spaces count.
+MISSING_TEXTS = [
+    "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA",
+    "NULL", "NaN", "None", "n/a", "nan", "null",
+]
 
 
 def select_listing_columns(df: DataFrame, leading: list[str] = ("export_id", "record_pos", "state")) -> DataFrame:
@@ -47,9 +52,22 @@ def drop_missing_address(df: DataFrame) -> DataFrame:
     return df.where(F.col("address").isNotNull())
 
 
-def with_zip(df: DataFrame) -> DataFrame:
-    """Add ``zip_code``: the ZIP or ZIP+4 at the end of the address, as a string."""
-    return df.withColumn("zip_code", extract_zip("address"))
+def blank_missing(df: DataFrame, texts: list[str] = MISSING_TEXTS) -> DataFrame:
+    """Null every listing field whose whole text is one of ``texts``.
+
+    E-mails need no such step: a text that is not a list literal is null already.
+    """
+    names = [n for n in LISTING_COLUMNS if n != "emails" and n in df.columns]
+    return df.withColumns({n: F.when(~F.col(n).isin(list(texts)), F.col(n)) for n in names})
+
+
+def with_zip(df: DataFrame, five_digits: bool = False) -> DataFrame:
+    """Add ``zip_code``: the ZIP or ZIP+4 at the end of the address, as a string.
+
+    ``five_digits=True`` cuts a ZIP+4 to its first five digits, so that it meets the ZIP table.
+    """
+    code = extract_zip("address")
+    return df.withColumn("zip_code", F.left(code, F.lit(5)) if five_digits else code)
 
 
 def enrich_by_zip(df: DataFrame, zips: DataFrame) -> DataFrame:
@@ -65,6 +83,18 @@ def enrich_by_zip(df: DataFrame, zips: DataFrame) -> DataFrame:
     return keyed.join(dim, ["state", "zip_code"], "inner")
 
 
+def enrich_in_turn(df: DataFrame, lookups: list[tuple[DataFrame, list[str]]]) -> DataFrame:
+    """Inner equi joins with several lookup tables, one after the other.
+
+    Each lookup is a table and its key columns, which ``df`` holds under the same names. A
+    row without a match in any table drops out, a null key matches nothing, and a key that a
+    table lists k times gives k rows, so the order of the lookups does not change the rows.
+    """
+    for table, keys in lookups:
+        df = df.join(table, keys, "inner")
+    return df
+
+
 def flag_duplicates(df: DataFrame, keys: list[str] = ("state", "address"), keys_present: bool = False) -> DataFrame:
     """Mark every row whose address occurs on two or more rows of its state; remove nothing.
 
@@ -154,10 +184,23 @@ def number_rows(df: DataFrame, order: list[str] = ("file_name", "record_pos")) -
     return ranked.withColumn("row_no", F.col("_rank") - 1).drop("_rank")
 
 
-def clean_listings(listings: DataFrame, zips: DataFrame) -> DataFrame:
-    """Project, drop incomplete rows, extract the ZIP, join the ZIP table and mark shared addresses."""
-    kept = drop_missing_address(drop_unidentified(select_listing_columns(listings, leading=("state",))))
-    joined = enrich_by_zip(with_zip(kept), zips)
+def report_rows(listings: DataFrame, zips: DataFrame, missing_texts: list[str] = (),
+                five_digit_zips: bool = False) -> DataFrame:
+    """Project, drop incomplete rows, extract the ZIP and join the ZIP table.
+
+    ``missing_texts`` are read as missing before any row is dropped (see
+    :func:`blank_missing`); ``five_digit_zips`` matches a ZIP+4 by its first five digits.
+    """
+    rows = select_listing_columns(listings, leading=("state",))
+    if missing_texts:
+        rows = blank_missing(rows, missing_texts)
+    return enrich_by_zip(with_zip(drop_missing_address(drop_unidentified(rows)), five_digit_zips), zips)
+
+
+def clean_listings(listings: DataFrame, zips: DataFrame, missing_texts: list[str] = (),
+                   five_digit_zips: bool = False) -> DataFrame:
+    """The rows of :func:`report_rows` with the addresses that a state's rows share marked."""
+    joined = report_rows(listings, zips, missing_texts, five_digit_zips)
     # the address passed drop_missing_address and the state is a key of the inner join
     return flag_duplicates(joined, keys_present=True).select(
         "state", *LISTING_COLUMNS, "zip_code", "city", "county", "is_duplicate_address"

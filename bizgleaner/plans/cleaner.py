@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections import namedtuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bizgleaner import session as sessions
 from bizgleaner.functions import columns
@@ -127,6 +128,19 @@ def enrich_by_zip(spark: SparkSession, folder: str) -> DataFrame:
     return joined.select("export_id", "record_pos", "state", "zip_code", "city", "county")
 
 
+def enrich_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """Kept listings with city and county, state name and industry details from three lookup tables."""
+    states = tables.state_codes(spark, folder).select(F.lower("state_code").alias("state"), "state_name")
+    industries = tables.industry_terms(spark, folder).withColumn("industry", columns.strip_ws("industry"))
+    joined = cleaning.enrich_in_turn(cleaning.with_zip(_kept(spark, folder)), [
+        (build_zip_table(spark, folder).drop("row_pos"), ["state", "zip_code"]),
+        (relational.broadcast_bounded(states), ["state"]),
+        (relational.broadcast_bounded(industries), ["industry"]),
+    ])
+    return joined.select("export_id", "record_pos", "state", "zip_code", "city", "county", "state_name",
+                         "industry", "industry_pos", "sub_industries")
+
+
 def zip_audit(spark: SparkSession, folder: str, prefix: str = "9") -> DataFrame:
     """Per-state ZIP audit of kept listings: missing, ZIP+4, unmatched and off-prefix counts."""
     return cleaning.zip_audit(cleaning.with_zip(_kept(spark, folder)), build_zip_table(spark, folder), prefix)
@@ -167,6 +181,17 @@ def clean_state_reports(spark: SparkSession, folder: str) -> DataFrame:
     return run.report
 
 
+def clean_reports_with_options(spark: SparkSession, folder: str) -> DataFrame:
+    """The state reports with both options of the cleaner on: texts such as ``N/A`` are read as
+    missing, and ZIP+4 codes match by their first five digits. Writes the sorted reports."""
+    report = relational.reuse(cleaning.clean_listings(
+        parsed_listing_exports(spark, folder), build_zip_table(spark, folder), cleaning.MISSING_TEXTS,
+        five_digit_zips=True,
+    ))
+    sinks.write_state_reports(report, sessions.run_dir(spark, "state_reports"), materialized=True)
+    return report
+
+
 def write_state_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Write each state's cleaned report sorted by address; one row per state written."""
     return sinks.write_state_reports(state_report(spark, folder), sessions.run_dir(spark, "state_reports"))

@@ -124,7 +124,12 @@ def read_listing_exports(exports: DataFrame, state_codes: DataFrame, include_pro
     (see :func:`export_findings`). Empty fields are null; ``emails`` is parsed from its
     list literal; columns beyond the eight listing fields go to ``extra`` (non-null only).
     """
-    records = split_files(readable_files(exports, state_codes))
+    return bind_listings(readable_files(exports, state_codes), include_problems)
+
+
+def bind_listings(files: DataFrame, include_problems: bool = False) -> DataFrame:
+    """The typed listing rows of ``files`` (see :func:`readable_files`)."""
+    records = split_files(files)
     if not include_problems:
         records = records.where(F.col("problem").isNull())
     fields = bound_fields()

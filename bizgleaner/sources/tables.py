@@ -48,6 +48,14 @@ LISTING_EXPORTS = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
+REDIRECT_HOPS = T.StructType([
+    T.StructField("hop_id", T.LongType()),
+    T.StructField("url", T.StringType()),
+    T.StructField("http_status", T.IntegerType()),
+    T.StructField("location", T.StringType()),
+    T.StructField("seen_at", T.TimestampType()),
+])
+
 SCHEMAS = {
     "web_pages": WEB_PAGES,
     "keyword_sheet": KEYWORD_SHEET,
@@ -55,6 +63,7 @@ SCHEMAS = {
     "industry_terms": INDUSTRY_TERMS,
     "zip_pages": ZIP_PAGES,
     "listing_exports": LISTING_EXPORTS,
+    "redirect_hops": REDIRECT_HOPS,
 }
 
 
@@ -89,3 +98,7 @@ def zip_pages(spark, folder):
 
 def listing_exports(spark, folder):
     return read_table(spark, folder, "listing_exports")
+
+
+def redirect_hops(spark, folder):
+    return read_table(spark, folder, "redirect_hops")
