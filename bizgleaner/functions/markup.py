@@ -42,6 +42,13 @@ SCOPE_BOUNDARY = frozenset("html table td th caption marquee object applet templ
 TABLE_SECTIONS = frozenset(("tbody", "thead", "tfoot"))
 CELLS = frozenset(("td", "th"))
 
+# Elements that a browser without style sheets shows on lines of their own.
+OWN_LINE = frozenset((
+    "address", "article", "aside", "blockquote", "body", "caption", "center", "dd", "details", "dialog", "dir", "div",
+    "dl", "dt", "fieldset", "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header",
+    "hgroup", "hr", "legend", "li", "listing", "main", "menu", "nav", "ol", "optgroup", "option", "p", "plaintext",
+    "pre", "search", "section", "summary", "table", "tr", "ul", "xmp",
+))
 _COLLAPSE = re.compile("[ \\t\\n\\r\\f\\v\\u00a0]+")
 _HREF_TRIM = " \t\n\r\f"
 
@@ -256,6 +263,37 @@ def element_text(el):
     return _COLLAPSE.sub(" ", raw_text(el)).strip(" ")
 
 
+def line_text(el):
+    """Rendered text with its lines: blocks, list items and table rows stand on lines of their own
+    and add no empty ones, and each ``br`` ends a line. Every line is collapsed and trimmed."""
+    lines, line = [], []
+
+    def end_line(keep_empty=False):
+        text = _COLLAPSE.sub(" ", "".join(line)).strip(" ")
+        if text or keep_empty:
+            lines.append(text)
+        line.clear()
+
+    stack = [(iter(el.children), True)]
+    while stack:
+        children, own_line = stack[-1]
+        for child in children:
+            if type(child) is str:
+                line.append(child)
+            elif type(child) is Element and child.tag == "br":
+                end_line(keep_empty=True)
+            elif type(child) is Element and child.tag not in RAW_TEXT:
+                if child.tag in OWN_LINE:
+                    end_line()
+                stack.append((iter(child.children), child.tag in OWN_LINE))
+                break
+        else:
+            stack.pop()
+            if own_line:
+                end_line()
+    return "\n".join(lines).strip("\n")
+
+
 def text_nodes(el):
     """Text nodes under ``el`` in document order, outside script and style."""
     out = []
@@ -389,7 +427,7 @@ def extract(html, base, parts):
                     fields[key] = link
                     link_text = element_text(child)
                 else:
-                    fields[key] = element_text(child)
+                    fields[key] = line_text(child)
             out["fields"] = [{"key": k, "value": v} for k, v in fields.items()]
             out["link_text"] = link_text
 

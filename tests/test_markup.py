@@ -134,3 +134,16 @@ def test_broken_markup_never_raises():
 def test_anchors_resolve_against_base():
     got = ext('<a href=" /x ">x</a><a>none</a><a href="">self</a>', ["anchors"], base="https://h.example/d/p")
     assert got["anchors"] == ["https://h.example/x", "https://h.example/d/p"]
+
+
+def test_profile_text_keeps_the_lines_a_browser_shows():
+    def fields(inner):
+        html = f'<div class="business-details"><div class="x">{inner}</div></div>'
+        return m.extract(html, "https://www.dir.example/", ["fields"])["fields"][0]["value"]
+
+    assert fields("<ul>\n <li>one</li>\n <li> two <b>bold</b></li></ul>") == "one\ntwo bold"
+    assert fields("a<br>b<br><br>c<br>") == "a\nb\n\nc"
+    assert fields("<div><div>a</div></div>tail<p>b<br></p>c") == "a\ntail\nb\nc"
+    assert fields("<table><tr><td>a</td><td>b</td></tr><tr><td>c</td></tr></table>") == "ab\nc"
+    assert fields("<span>a</span><script>x</script> <i>b</i>") == "a b"
+    assert fields(" <br> <p> </p>") == ""
