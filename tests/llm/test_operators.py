@@ -13,9 +13,10 @@ import pytest
 from tokenizers import Tokenizer
 
 from bizgleaner.llm import (
-    bpe_words, components, decontamination, host_rules, license_index, quality_votes, secret_formats, simhash_anchors,
+    bpe_words, decontamination, host_rules, license_index, quality_votes, secret_formats, simhash_anchors,
     token_files, toxicity, web_archives,
 )
+from bizgleaner.operators import components
 from samples import frame, odd_documents
 
 VOCABULARY = bpe_words.vocabulary_path()
