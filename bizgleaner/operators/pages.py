@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bizgleaner.functions import markup
+from bizgleaner.operators import relational
 
 # Ship the parser to executors by value: tasks need no installed copy of this package.
 cloudpickle.register_pickle_by_value(markup)
@@ -66,12 +67,13 @@ def two_latest(df: DataFrame, key: str, order: list[str], id_col: str) -> DataFr
     id), and ``previous_id``, the same over its rows with another id (null if none).
 
     Both are partial aggregates on the narrow columns; the second joins the rows to their
-    key's latest id, a join whose hot keys adaptive execution splits.
+    key's latest id. The latest ids are written first, so that both sides are shuffled for
+    the join and adaptive execution can split the partition of a key with very many fetches.
     """
     narrow = df.select(key, *order, id_col)
-    firsts = narrow.groupBy(key).agg(F.max(F.struct(*order, id_col)).alias("_first")).select(
+    firsts = relational.reuse(narrow.groupBy(key).agg(F.max(F.struct(*order, id_col)).alias("_first")).select(
         key, F.col(f"_first.{id_col}").alias("latest_id")
-    )
+    ), "latest_ids")
     rest = narrow.join(firsts, key, "inner").where(F.col(id_col) != F.col("latest_id"))
     seconds = rest.groupBy(key).agg(F.max(F.struct(*order, id_col)).alias("_second")).select(
         key, F.col(f"_second.{id_col}").alias("previous_id")

@@ -46,8 +46,9 @@ def parsed_listing_exports(spark: SparkSession, folder: str) -> DataFrame:
     return relational.reuse(read_listing_exports(spark, folder), "listing_rows")
 
 
-def _kept(spark, folder):
-    return cleaning.drop_missing_address(cleaning.drop_unidentified(read_listing_exports(spark, folder)))
+def _kept(spark, folder, listings=None):
+    listings = read_listing_exports(spark, folder) if listings is None else listings
+    return cleaning.drop_missing_address(cleaning.drop_unidentified(listings))
 
 
 # -- projections and filters -----------------------------------------------------
@@ -93,14 +94,15 @@ def missing_zip_count(spark: SparkSession, folder: str) -> DataFrame:
 
 def flag_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Kept listings with the mark of an address that occurs more than once in its state."""
-    rows = cleaning.flag_duplicates(_kept(spark, folder))
+    kept = _kept(spark, folder, parsed_listing_exports(spark, folder))
+    rows = cleaning.flag_duplicates(kept, keys_present=True)
     return rows.select("export_id", "record_pos", "state", "address", "is_duplicate_address")
 
 
 def number_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Each state's unioned exported listings numbered from 0 in file and record order."""
-    current = exports.current_exports(tables.listing_exports(spark, folder)).select("export_id", "file_name")
-    rows = read_listing_exports(spark, folder).select("export_id", "record_pos", "state")
+    current = exports.current_names(tables.listing_exports(spark, folder))
+    rows = parsed_listing_exports(spark, folder).select("export_id", "record_pos", "state")
     named = rows.join(current, "export_id", "inner")
     return cleaning.number_rows(named).select("export_id", "record_pos", "state", "row_no")
 

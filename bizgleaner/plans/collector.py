@@ -348,7 +348,7 @@ def refresh_city_listings(spark: SparkSession, folder: str) -> DataFrame:
     from bizgleaner.sources import exports
 
     raw = tables.listing_exports(spark, folder)
-    current = exports.current_exports(raw).select("export_id", "file_name")
+    current = exports.current_names(raw)
     old = exports.read_listing_exports(raw, tables.state_codes(spark, folder)).join(current, "export_id", "inner")
     # pages are parsed once; the listings and the searched cities both read the facts
     facts = _facts(spark, folder)

@@ -50,6 +50,11 @@ def current_exports(exports: DataFrame) -> DataFrame:
     return latest_version(exports, "file_name", ["written_at"], "export_id")
 
 
+def current_names(exports: DataFrame) -> DataFrame:
+    """``export_id`` and ``file_name`` of the current files, found without reading their bodies."""
+    return current_exports(exports.select("export_id", "file_name", "written_at")).select("export_id", "file_name")
+
+
 def with_listing_state(files: DataFrame, state_codes: DataFrame, how: str = "inner") -> DataFrame:
     """Add ``state`` and ``search_city`` from a ``<city>_<st>.csv`` name whose st is a state code.
 
@@ -167,14 +172,16 @@ def export_findings(exports: DataFrame, state_codes: DataFrame) -> DataFrame:
     Record reasons, for files the reader reads: ``too_many_fields``, ``unterminated``,
     ``bad_emails`` (a non-empty emails field that is not a list of quoted strings).
     """
-    current_ids = current_exports(exports).select("export_id", F.lit(True).alias("_current"))
-    named = with_listing_state(exports.select("export_id", "file_name", "body"), state_codes, "left")
+    current_ids = current_names(exports).select("export_id", F.lit(True).alias("_current"))
+    # the length is all that these findings need of a body, so no join carries the text
+    sizes = exports.select("export_id", "file_name", F.octet_length("body").alias("_bytes"))
+    named = with_listing_state(sizes, state_codes, "left")
     files = named.join(current_ids, "export_id", "left").select(
         "export_id",
         "file_name",
         F.col("_current").isNull().alias("superseded"),
         F.col("state").isNull().alias("not_listing_name"),
-        (F.octet_length("body") <= 2).alias("empty"),
+        (F.col("_bytes") <= 2).alias("empty"),
     )
     file_findings = files.select(
         "export_id",
