@@ -1,9 +1,9 @@
 """Toxicity: a weighted lexicon learned from labelled documents and matched by Aho-Corasick.
 
 Texts are folded first: look-alike letters and digits used as letters become the plain
-letter, accents go, and everything else separates words. The lexicon consists of word
-beginnings, so inflected forms match as well. Harmless phrases that contain an entry are
-matched along with it and take its weight back.
+letter, and everything else separates words. Accents stay, since they tell words apart, but a
+word also matches entries without accents. The lexicon consists of word beginnings, so
+inflected forms match as well. Entries inside harmless phrases do not count.
 """
 
 from __future__ import annotations
@@ -29,145 +29,137 @@ LOOK_ALIKES = {
 # Phrases in which words of the lexicon mean no harm.
 EXCEPTIONS = ("trash can", "trash bin", "trash collection", "clown fish", "clown school", "pond scum", "loser bracket")
 
-# Labelled documents from which the lexicon is learned, and the entries it may have.
+# Labelled documents from which the lexicon is learned.
 LABELLED_ROWS = 6_000
-ENTRIES = 2_000
 
-# Share of the documents labelled 1 that an entry must explain, beyond those explained before it.
-MIN_SHARE = 0.02
-
-# Share of them at which an entry counts whatever else explains them; copies of one document
-# are too few to reach it.
-OWN_SHARE = 0.1
+# Documents labelled 1 that an entry must be in, and how many of them there must be for one labelled 0.
+MIN_TOXIC, MIN_RATIO = 3, 20
 
 # Lengths of word beginnings that may become entries.
 SHORTEST, LONGEST = 4, 16
 
+# A text scores one half at so many times the weight of the weakest entry: that one alone is not enough.
+WEAKEST_TIMES = 1.5
+
+# Words in which chance matches add up to as much again.
+LONG_TEXT = 2_000
+
 
 class _Folding(dict):
     """Translation table that works out a character when it is first met."""
 
     def __missing__(self, code: int) -> str:
-        base = unicodedata.normalize("NFKD", chr(code).lower())[:1]
-        plain = LOOK_ALIKES.get(base, base)
-        self[code] = plain = plain if plain.isalpha() else "" if unicodedata.combining(base) else " "
+        letters = unicodedata.normalize("NFKC", chr(code).lower())
+        plain = "".join(LOOK_ALIKES.get(c, c) for c in letters if not unicodedata.combining(c))
+        self[code] = plain = plain if plain.isalpha() or not plain else " "
+        return plain
+
+
+class _Unaccented(dict):
+    """Translation table from accented Latin, Greek and Cyrillic letters to plain ones."""
+
+    def __missing__(self, code: int) -> str:
+        base = chr(code)
+        if code < 0x530 or 0x1E00 <= code < 0x2000:
+            base = unicodedata.normalize("NFD", base)[0]
+        self[code] = plain = LOOK_ALIKES.get(base, base)
         return plain
 
 
-FOLDING = _Folding()
+FOLDING, UNACCENTED = _Folding(), _Unaccented()
 
 
 def fold(text: str | None) -> str:
-    """The text's words in plain small letters, each with one space before it."""
-    return " " + " ".join((text or "").translate(FOLDING).split())
+    """The text's words in small letters, each with one space before it."""
+    return " " + " ".join(unicodedata.normalize("NFC", text or "").translate(FOLDING).split())
+
+
+def beginnings(text: str | None) -> list[str]:
+    """Every entry that the text's words could match, as written or without accents."""
+    folded = fold(text)
+    words = {*folded.split(), *folded.translate(UNACCENTED).split()}
+    return sorted({w[:n] for w in words for n in range(SHORTEST, min(len(w), LONGEST) + 1)})
 
 
 @dataclass
 class Lexicon:
-    """Weights of word beginnings, harmless phrases, and the density at which a text scores one half."""
+    """Weights of word beginnings, harmless phrases, and the strength at which a text scores one half."""
 
     weights: dict[str, float]
     exceptions: tuple[str, ...] = EXCEPTIONS
-    half: float = 0.001
+    half: float = 1.0
 
     def matcher(self):
-        """A function from a text to its weighted matches per word."""
+        """A function from a text to the weight of the different words in it that match, less for long texts."""
         import ahocorasick
 
+        if not self.weights:
+            return lambda text: 0.0
         entries = ahocorasick.Automaton()
         for entry, weight in self.weights.items():
             entries.add_word(" " + entry, (len(entry), weight))
-        for phrase in self.exceptions:
-            folded = fold(phrase)
-            inside = sum(w for e, w in self.weights.items() if " " + e in folded)
-            if inside:
-                entries.add_word(folded, (len(folded) - 1, -inside))
-        if not len(entries):
-            return lambda text: 0.0
+        for phrase in map(fold, self.exceptions):
+            entries.add_word(phrase, (len(phrase) - 1, None))
         entries.make_automaton()
 
-        def density(text: str | None) -> float:
-            folded = fold(text)
-            total = sum(weight for _, (_, weight) in entries.iter(folded))
-            return max(0.0, total) / max(1, folded.count(" "))
-
-        return density
-
-
-def learn_lexicon(labelled: DataFrame, text_col: str = "text", label_col: str = "label",
-                  entries: int = ENTRIES) -> Lexicon:
-    """Few word beginnings that explain the documents labelled 1.
-
-    Spark counts the word beginnings of all given documents. Those that hardly occur
-    outside documents labelled 1 are taken in turn, the one first that is in most of the
-    documents not explained yet; of equals the longest, which is the most specific. Those in
-    a tenth of the documents labelled 1 are taken in any case. Weights are log odds. ``labelled`` must be bounded, as it is from
+        def strength(text: str | None) -> float:
+            folded = fold(text) + " "
+            found, harmless = {}, set()  # by the place of the space before a word
+            for form in {folded, folded.translate(UNACCENTED)}:
+                for end, (length, weight) in entries.iter(form):
+                    start = end - length
+                    if weight is None:
+                        harmless.update(range(start, end))
+                    elif weight > found.get(start, 0.0):
+                        found[start] = weight
+            words = {folded[at + 1:folded.index(" ", at + 1)]: weight
+                     for at, weight in found.items() if at not in harmless}
+            total = math.fsum(words.values())
+            return total / (1 + folded.count(" ") / LONG_TEXT)
+
+        return strength
+
+
+def learn_lexicon(labelled: DataFrame, text_col: str = "text", label_col: str = "label") -> Lexicon:
+    """All word beginnings that hardly occur outside documents labelled 1.
+
+    Spark counts the documents of each word beginning, copies of a text once. Of beginnings of
+    one word that are in the same documents, the longest is taken, which is the most specific.
+    Weights are log odds. ``labelled`` must be bounded, as it is from
     :func:`bizgleaner.llm.labelled.sample_labels`.
     """
     labelled = labelled.select(text_col, F.col(label_col).cast("int").alias("label"))
-    numbered = reuse(labelled.withColumn("row", F.xxhash64(text_col)).dropDuplicates(["row"]), "toxicity-labels")
-    words = annotate(numbered, text_col, {"words": "strings"},
-                     lambda: lambda texts: [[sorted(set(fold(t).split())) for t in texts]], keep_source=False)
-    words = reuse(words, "toxicity-words")
-
-    def beginnings(by_word: DataFrame) -> DataFrame:
-        long = by_word.where(F.length("word") >= SHORTEST)
-        lengths = F.sequence(F.lit(SHORTEST), F.least(F.length("word"), F.lit(LONGEST)))
-        return long.select("*", F.explode(lengths).alias("n")).withColumn("entry", F.substring("word", F.lit(1), F.col("n")))
-
-    counted = words.select("label", F.explode("words").alias("word")).groupBy("word").agg(
+    numbered = labelled.withColumn("row", F.xxhash64(text_col)).dropDuplicates(["row"])
+    found = annotate(numbered, text_col, {"entries": "strings"}, lambda: lambda texts: [map(beginnings, texts)],
+                     keep_source=False)
+    found = reuse(found, "toxicity-words")
+    counted = found.select("label", F.explode("entries").alias("entry")).groupBy("entry").agg(
         F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
-    counted = beginnings(counted).groupBy("entry").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    strong = counted.where((F.col("toxic") >= 3) & (F.col("toxic") >= 20 * F.col("clean")))
-    strong = reuse(strong.orderBy(F.desc("toxic"), "entry").limit(2 * entries), "toxicity-entries")
-    places = beginnings(words.where("label = 1").select("row", F.explode("words").alias("word"))).select("row", "entry")
-    found = places.join(F.broadcast(strong), "entry").groupBy("entry", "toxic", "clean").agg(
-        F.collect_set("row").alias("rows")).collect()
-    n_toxic, n_clean = (numbered.where(F.col("label") == k).count() for k in (1, 0))
-    chosen: list[str] = []
-    unexplained = {r.entry: set(r.rows) for r in found}
-    while unexplained and len(chosen) < entries:
-        best = max(unexplained, key=lambda e: (len(unexplained[e]), len(e), e))
-        explained = unexplained.pop(best)
-        if len(explained) < max(3, MIN_SHARE * n_toxic):
-            break
-        chosen.append(best)
-        unexplained = {e: left for e, rows in unexplained.items() if (left := rows - explained)}
-    frequent = [r for r in found if len(r.rows) >= max(3, OWN_SHARE * n_toxic)]
-    for r in sorted(frequent, key=lambda r: (-len(r.rows), -len(r.entry), r.entry)):
-        if not any(r.entry.startswith(e) or e.startswith(r.entry) for e in chosen):
-            chosen.append(r.entry)
-    weights = {r.entry: math.log((r.toxic + 0.5) / (n_toxic + 1)) - math.log((r.clean + 0.5) / (n_clean + 1))
-               for r in found if r.entry in set(chosen)}
-    lexicon = Lexicon({e: w for e, w in weights.items() if w > 0})
-    scored = annotate(numbered, text_col, {"density": "double"}, _densities(lexicon), keep_source=False)
-    low, high = (scored.where(F.col("label") == k).agg(F.percentile("density", F.lit(q))).first()[0] or 0.0
-                 for k, q in ((1, 0.05), (0, 0.98)))
-    lexicon.half = max(1e-6, low / 3, min(high, low))
-    return lexicon
-
-
-def _densities(lexicon: Lexicon):
-    def prepare():
-        density = lexicon.matcher()
-        return lambda texts: [[density(t) for t in texts]]
+    strong = counted.where((F.col("toxic") >= MIN_TOXIC) & (F.col("toxic") >= MIN_RATIO * F.col("clean"))).collect()
+    n_toxic, n_clean = (found.where(F.col("label") == k).count() for k in (1, 0))
+
+    def weight(toxic: int, clean: int) -> float:
+        return math.log((toxic + 0.5) / (n_toxic + 1)) - math.log((clean + 0.5) / (n_clean + 1))
 
-    return prepare
+    counts = {r.entry: (r.toxic, r.clean) for r in strong}
+    same = {e[:-1] for e, n in counts.items() if counts.get(e[:-1]) == n}
+    weights = {e: w for e, n in sorted(counts.items()) if e not in same and (w := weight(*n)) > 0}
+    return Lexicon(weights, half=max(1.0, WEAKEST_TIMES * weight(MIN_TOXIC, 0)))
 
 
-def toxic_score(density: Iterable[float], half: float) -> list[float]:
-    return [d / (d + half) for d in density]
+def toxic_score(strengths: Iterable[float], half: float) -> list[float]:
+    return [s / (s + half) for s in strengths]
 
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon, text_col: str = "text", keep_text: bool = True) -> DataFrame:
     """``docs`` with ``toxicity_score`` from 0 to 1 of each whole text.
 
-    The score is the weight matched per word, 0.5 at the lexicon's ``half``. Null and empty
-    texts score 0.
+    The score grows with the weight of the words found, 0.5 at the lexicon's ``half``. Null
+    and empty texts score 0.
     """
 
     def prepare():
-        density = lexicon.matcher()
-        return lambda texts: [toxic_score(map(density, texts), lexicon.half)]
+        strength = lexicon.matcher()
+        return lambda texts: [toxic_score(map(strength, texts), lexicon.half)]
 
     return annotate(docs, text_col, {"toxicity_score": "double"}, prepare, keep_text)

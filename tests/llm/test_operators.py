@@ -271,6 +271,17 @@ def test_toxicity(spark):
     assert not toxicity.learn_lexicon(spark.createDataFrame([], "text string, label int")).weights
 
 
+def test_rare_toxic_words_and_accents(spark):
+    """The insults are invented words; two of them are harmless without their accents."""
+    rows = [(f"grobnik {'ab' * i}", 1) for i in range(1, 400)] + [(f"zelqué murvà {'cd' * i}", 1) for i in range(1, 5)]
+    rows += [(f"zelque murva {'ef' * i}", 0) for i in range(1, 400)]
+    lexicon = toxicity.learn_lexicon(spark.createDataFrame(rows, "text string, label int"))
+    texts = ["a zelqué and MURVÀ", "zelque murva", "one zelqué alone, zelqué", "grobnik"]
+    docs = frame(spark, [(i, t, None, None) for i, t in enumerate(texts)])
+    scores = {r.doc_id: r.toxicity_score for r in toxicity.score_toxicity(docs, lexicon).collect()}
+    assert [scores[i] >= 0.5 for i in range(4)] == [True, False, False, True] and scores[1] == 0 < scores[2]
+
+
 # -- near-duplicates ---------------------------------------------------------------------------
 
 
