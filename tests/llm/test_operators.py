@@ -238,6 +238,20 @@ def test_host_rules(spark):
     assert host_rules.apply_host_rules(docs.limit(0)).count() == 0
 
 
+def test_unnatural_texts_and_their_hosts_go(spark):
+    words = [f"word{i}" for i in range(60)]
+    good, symbols = " ".join(words), " | ".join(words)
+    lines = "\n".join([" ".join(words[:50]), *["x"] * 8])
+    texts = [good, symbols, lines, " ".join(w * 3 for w in words), " ".join(w[-2:] for w in words)]
+    rows = [(i, text, f"host{i}") for i, text in enumerate(texts)]
+    rows += [(10 + i, good, f"host{i % 9}") for i in range(900)]
+    rows += [(1000 + i, symbols if i % 10 < 7 else good, "tables") for i in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = {r.doc_id: r for r in host_rules.apply_host_rules(docs).collect()}
+    assert {i for i, r in found.items() if r.kept} == {0, *range(10, 910)}
+    assert not any(r.base_failed for r in found.values())
+
+
 # -- classifiers -----------------------------------------------------------------------------
 
 
