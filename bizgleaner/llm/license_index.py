@@ -57,6 +57,17 @@ NOTICES = (
            "waived all copyright and related"),
 )
 
+# Short statements, which name a licence without its notice. All of their words must be there.
+STATEMENTS = tuple(Notice(label, text) for label, texts in {
+    "apache-2.0": ("apache license version 2 0", "apache license 2 0", "apache 2 0 license", "identifier apache 2 0"),
+    "mit": ("mit license", "mit licence", "mit licensed", "identifier mit"),
+    "bsd": ("bsd license", "bsd licence", "bsd licensed", "bsd 2 clause", "bsd 3 clause", "bsd style license"),
+    "mpl-2.0": ("mozilla public license version 2 0", "mozilla public license v 2 0", "mozilla public license 2 0",
+                "mpl 2 0"),
+    "isc": ("isc license", "isc licence", "isc licensed", "identifier isc"),
+    "cc0": ("cc0 1 0", "cc0 license", "creative commons zero", "waived all copyright and related"),
+}.items() for text in texts)
+
 # A notice's words that stand at their places, at least.
 MIN_COVERAGE = 0.6
 
@@ -80,7 +91,8 @@ def document_frequencies(docs: DataFrame, text_col: str, words: list[str]) -> di
     return {w: math.log((1 + n) / (1 + found.get(w, 0))) for w in words}
 
 
-def scan_licenses(docs: DataFrame, text_col: str = "text", notices: tuple[Notice, ...] = PHRASES + NOTICES) -> DataFrame:
+def scan_licenses(docs: DataFrame, text_col: str = "text",
+                  notices: tuple[Notice, ...] = PHRASES + NOTICES + STATEMENTS) -> DataFrame:
     """``docs`` without their texts, with ``n_words`` and ``license_places``.
 
     ``license_places`` lists every place of every notice as a struct of ``label``, ``start``

@@ -142,6 +142,15 @@ def test_licenses(spark):
     assert license_index.scan_licenses(frame(spark, [])).count() == 0
 
 
+def test_short_license_statements(spark):
+    texts = {"Released under the MIT License.": "mit", "Apache License, Version 2.0": "apache-2.0",
+             "SPDX-License-Identifier: BSD-3-Clause": "bsd", "Mozilla Public License 2.0": "mpl-2.0",
+             "ISC License": "isc", "CC0 1.0 Universal": "cc0"}
+    docs = frame(spark, [(i, t, None, None) for i, t in enumerate([*texts, "mit der Bahn"])])
+    found = {r.doc_id: {p.label for p in r.license_places} for r in license_index.scan_licenses(docs).collect()}
+    assert [found[i] for i in range(6)] == [{label} for label in texts.values()] and not found[6]
+
+
 # -- archives ------------------------------------------------------------------------------
 
 
