@@ -3,12 +3,14 @@
 Texts are folded first: look-alike letters and digits used as letters become the plain
 letter, and everything else separates words. Accents stay, since they tell words apart, but a
 word also matches entries without accents. The lexicon consists of word beginnings, so
-inflected forms match as well. Entries inside harmless phrases do not count.
+inflected forms match as well; in scripts without spaces between words, entries match
+anywhere. Entries inside harmless phrases do not count.
 """
 
 from __future__ import annotations
 
 import math
+import re
 import unicodedata
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -38,6 +40,13 @@ MIN_TOXIC, MIN_RATIO = 3, 20
 # Lengths of word beginnings that may become entries.
 SHORTEST, LONGEST = 4, 16
 
+# Korean writes a syllable as one character, so its words are shorter.
+SHORTEST_KOREAN = 2
+
+# Runs of Thai, Lao, Burmese, Khmer, Japanese and Chinese, and the lengths of entries in them.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005\u3040-\u30ff\u3400-\u9fff\U00020000-\U0003ffff]+")
+SHORTEST_UNSPACED, LONGEST_UNSPACED = 2, 8
+
 # A text scores one half at so many times the weight of the weakest entry: that one alone is not enough.
 WEAKEST_TIMES = 1.5
 
@@ -51,7 +60,11 @@ class _Folding(dict):
     def __missing__(self, code: int) -> str:
         letters = unicodedata.normalize("NFKC", chr(code).lower())
         plain = "".join(LOOK_ALIKES.get(c, c) for c in letters if not unicodedata.combining(c))
-        self[code] = plain = plain if plain.isalpha() or not plain else " "
+        if unicodedata.category(chr(code)) in ("Mn", "Mc") and not 0x300 <= code < 0x370:
+            plain = chr(code)  # vowel signs and the like are parts of words
+        elif plain and not plain[0].isalpha():
+            plain = " "
+        self[code] = plain
         return plain
 
 
@@ -77,8 +90,14 @@ def fold(text: str | None) -> str:
 def beginnings(text: str | None) -> list[str]:
     """Every entry that the text's words could match, as written or without accents."""
     folded = fold(text)
-    words = {*folded.split(), *folded.translate(UNACCENTED).split()}
-    return sorted({w[:n] for w in words for n in range(SHORTEST, min(len(w), LONGEST) + 1)})
+    found = set()
+    for word in {*folded.split(), *folded.translate(UNACCENTED).split()}:
+        if not UNSPACED.match(word):
+            shortest = SHORTEST_KOREAN if "\uac00" <= word[0] <= "\ud7a3" else SHORTEST
+            found.update(word[:n] for n in range(shortest, min(len(word), LONGEST) + 1))
+    for run in set(UNSPACED.findall(folded)):
+        found.update(run[i:i + n] for n in range(SHORTEST_UNSPACED, LONGEST_UNSPACED + 1) for i in range(len(run) - n + 1))
+    return sorted(found)
 
 
 @dataclass
@@ -97,23 +116,27 @@ class Lexicon:
             return lambda text: 0.0
         entries = ahocorasick.Automaton()
         for entry, weight in self.weights.items():
-            entries.add_word(" " + entry, (len(entry), weight))
+            entries.add_word(entry if UNSPACED.match(entry) else " " + entry, (len(entry), weight))
         for phrase in map(fold, self.exceptions):
             entries.add_word(phrase, (len(phrase) - 1, None))
         entries.make_automaton()
 
         def strength(text: str | None) -> float:
             folded = fold(text) + " "
-            found, harmless = {}, set()  # by the place of the space before a word
+            found, harmless = {}, set()  # by the place before an entry's first letter
             for form in {folded, folded.translate(UNACCENTED)}:
                 for end, (length, weight) in entries.iter(form):
                     start = end - length
                     if weight is None:
                         harmless.update(range(start, end))
-                    elif weight > found.get(start, 0.0):
-                        found[start] = weight
-            words = {folded[at + 1:folded.index(" ", at + 1)]: weight
-                     for at, weight in found.items() if at not in harmless}
+                    elif (weight, length) > found.get(start, (0.0, 0)):
+                        found[start] = weight, length
+            words, free = {}, -1  # entries that overlap count once
+            for at, (weight, length) in sorted(found.items()):
+                if at >= free and at not in harmless:
+                    free = at + length
+                    inside = UNSPACED.match(folded, at + 1)
+                    words[folded[at + 1:free + 1 if inside else folded.index(" ", at + 1)]] = weight
             total = math.fsum(words.values())
             return total / (1 + folded.count(" ") / LONG_TEXT)
 

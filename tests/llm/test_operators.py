@@ -305,6 +305,14 @@ def test_rare_toxic_words_and_accents(spark):
     assert [scores[i] >= 0.5 for i in range(4)] == [True, False, False, True] and scores[1] == 0 < scores[2]
 
 
+@pytest.mark.parametrize("insult, text", [("कूबीलो", "यह कूबीलो है"), ("뷁쀍", "저 뷁쀍은 안녕"), ("齉龘", "他是齉龘先生"), ("ฬึฆ๊ฌ", "เขาฬึฆ๊ฌมาก")])
+def test_toxic_words_of_other_scripts(insult, text):
+    """The insults are made up for the test."""
+    assert insult in toxicity.beginnings(text)
+    strength = toxicity.Lexicon({insult: 5.0}).matcher()
+    assert strength(text) > 4.9 and strength(text.replace(insult, "")) == 0
+
+
 # -- near-duplicates ---------------------------------------------------------------------------
 
 
