@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizgleaner.llm import (
-    bpe_words, decontamination, host_rules, license_index, quality_votes, secret_formats, simhash_anchors, token_files,
+    bpe_words, decontamination, host_rules, license_index, merkle_manifest, quality_votes, secret_formats, simhash_anchors, token_files,
     toxicity, web_archives,
 )
 from bizgleaner.llm.labelled import sample_labels
@@ -134,3 +134,26 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
     digests = {"n_tokens": "long", "ids_sha256": "string", "decoded_sha256": "string"}
     return annotate(encoded, "token_ids", digests, prepare, keep_source=False)
+
+
+# Columns that a document's leaf of the manifest is made of.
+MANIFEST_FIELDS = ["doc_id", "source", "lang", "n_chars", "text"]
+
+
+def manifest_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's leaf and proof in a Merkle tree by language, and how a changed document fails its proof.
+
+    Documents whose id has a CRC-32 divisible by 7 are verified with ``n_chars`` one too high.
+    """
+    docs = _table(spark, folder, "documents")
+    fields = {c: merkle_manifest.field_text(c) for c in MANIFEST_FIELDS}
+    changed = docs.withColumn("_changed", F.col("n_chars") + 1)
+    wrong = merkle_manifest.row_hash(list((fields | {"n_chars": merkle_manifest.field_text("_changed")}).values()))
+    shown = F.when(F.crc32(F.col("doc_id").cast("string")) % 7 == 0, wrong)
+    proved = merkle_manifest.build_manifest(changed, "lang", "doc_id", MANIFEST_FIELDS, keep={"_shown": shown})
+    proof = F.expr("array_join(transform(siblings, s -> cast(concat(s.before, s.after) as string)), '')")
+    proved = proved.withColumn("_shown", F.coalesce("_shown", "leaf"))
+    return proved.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(proof, 256).alias("proof_sha256"),
+        merkle_manifest.fold("_shown", "siblings").alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
