@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizgleaner.llm import (
-    bpe_words, decontamination, host_rules, license_index, merkle_manifest, quality_votes, secret_formats, simhash_anchors, token_files,
-    toxicity, web_archives,
+    bpe_words, decontamination, host_rules, license_index, merkle_manifest, quality_votes, secret_formats, simhash_anchors,
+    suffix_dedup, token_files, toxicity, web_archives,
 )
 from bizgleaner.llm.labelled import sample_labels
 from bizgleaner.llm.rows import annotate
@@ -136,6 +136,15 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return annotate(encoded, "token_ids", digests, prepare, keep_source=False)
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats earlier documents, and a hash of what is left."""
+    found = suffix_dedup.drop_repeats(_texts(spark, folder))
+    removed = F.aggregate(F.zip_with("span_ends", "span_starts", lambda end, start: end - start),
+                          F.lit(0).cast("long"), lambda total, n: total + n)
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("span_starts").cast("long").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
 # Columns that a document's leaf of the manifest is made of.
 MANIFEST_FIELDS = ["doc_id", "source", "lang", "n_chars", "text"]
 
