@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizgleaner.llm import (
-    bpe_words, decontamination, host_rules, license_index, merkle_manifest, quality_votes, secret_formats, simhash_anchors,
+    bpe_words, collocations, decontamination, host_rules, license_index, merkle_manifest, quality_votes, secret_formats, simhash_anchors,
     suffix_dedup, token_files, toxicity, web_archives,
 )
 from bizgleaner.llm.labelled import sample_labels
@@ -145,6 +145,11 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
                         F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def strongest_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations.collocations(_table(spark, folder, "documents"))
+
+
 # Columns that a document's leaf of the manifest is made of.
 MANIFEST_FIELDS = ["doc_id", "source", "lang", "n_chars", "text"]
 
