@@ -37,7 +37,7 @@ CHUNK_CHARS = 4_000_000
 # Cores, and sorted strings, that one task looks at together.
 CORES_AT_ONCE, STRINGS_AT_ONCE = 4_000_000, 400_000
 # A core with more occurrences is compared window by window, which spreads its strings over tasks.
-FREQUENT = 50_000
+FREQUENT = 10_000
 
 GAP = b"\xff" * SIDE  # between documents; never part of UTF-8 text
 ONCE, TWICE, OFTEN = range(3)
