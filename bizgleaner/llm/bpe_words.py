@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections import Counter
 from functools import cache
 from zlib import crc32
 
@@ -24,6 +25,9 @@ from bizgleaner.llm.rows import annotate, shuffle_partitions, struct
 
 VOCABULARY = "byte_bpe_50k.json"
 
+# Documents, and characters of each, from which the most frequent words are taken, and their number.
+SAMPLE_ROWS, SAMPLE_CHARS, FREQUENT_WORDS = 2_000, 20_000, 50_000
+
 # Characters of text whose words are gathered together (one group of the word join).
 CHUNK_CHARS = 8_000_000
 
@@ -68,6 +72,17 @@ def encode_words(tokenizer, words: list[str], at_once: int = 5_000) -> list[byte
     return ids
 
 
+def frequent_words(docs: DataFrame, vocabulary: str, id_col: str, text_col: str) -> dict[str, bytes]:
+    """The ids of frequent words: at most FREQUENT_WORDS, as a bounded sample of the documents has them.
+
+    Which words these are changes how much is shuffled, not what comes out.
+    """
+    sample = docs.select(F.substring(text_col, 1, SAMPLE_CHARS).alias("text"), F.xxhash64(id_col, text_col).alias("_at"))
+    words = Counter(w for row in sample.orderBy("_at").limit(SAMPLE_ROWS).collect() for w in split_words(row.text or ""))
+    chosen = [w for w, n in words.most_common(FREQUENT_WORDS) if n > 1]
+    return dict(zip(chosen, encode_words(load_tokenizer(vocabulary), chosen)))
+
+
 def pack_list(values: list[bytes]) -> bytes:
     """Byte strings as one compressed string: their number, their lengths, themselves."""
     lengths = np.fromiter(map(len, values), "<u4", len(values))
@@ -88,8 +103,8 @@ def encode_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", t
     Rows are dealt into chunks of about ``chunk_chars`` characters by a hash. Each chunk
     lists its distinct words by buckets, again by a hash; a bucket receives the lists of
     all chunks, encodes each distinct word once, and answers every chunk, which puts the
-    ids together by position. A word is at most once in a chunk's list, so frequent words
-    weigh no more than others. Texts and lists cross the shuffle compressed. Null and empty
+    ids together by position. A word is at most once in a chunk's list, and the most
+    frequent words are in none: every task has a bounded table of their ids. Texts and lists cross the shuffle compressed. Null and empty
     texts have no ids. One row comes out for each row that goes in, with repeated and null
     ids as they are.
     """
@@ -101,9 +116,10 @@ def encode_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", t
         F.col(id_col).alias("id"), F.col(text_col).alias("text"),
     )
     packed = annotate(rows, "text", {"text": "binary"}, _compress).repartition("chunk")
+    shared = docs.sparkSession.sparkContext.broadcast(frequent_words(docs, vocabulary, id_col, text_col))
 
     def list_words(table: pa.Table) -> pa.Table:
-        lists = _word_lists(table.column("text"), chunks)
+        lists = _word_lists(table.column("text"), shared.value, chunks)
         return pa.table({
             "bucket": pa.array(lists, pa.int32()), "chunk": pa.repeat(table.column("chunk")[0], len(lists)),
             "words": pa.array([pack_list([w.encode() for w in words]) for words in lists.values()], pa.binary()),
@@ -118,12 +134,13 @@ def encode_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", t
                          "ids": pa.array(answers, pa.binary())})
 
     def put_together(table: pa.Table, answers: pa.Table) -> pa.Table:
-        lists, known = _word_lists(table.column("text"), chunks), {}
+        lists, known = _word_lists(table.column("text"), shared.value, chunks), dict(shared.value)
         for bucket, ids in zip(answers.column("bucket").to_pylist(), answers.column("ids").to_pylist()):
             known.update(zip(lists[bucket], unpack_list(ids), strict=True))
-        texts = (b"".join(map(known.__getitem__, split_words(t))) for t in _texts(table.column("text")))
-        arrays = [np.frombuffer(x, "<i4") for x in texts]
-        return pa.table({id_col: table.column("id"), "token_ids": pa.array(arrays, pa.list_(pa.int32()))})
+        texts = [b"".join(map(known.__getitem__, split_words(t))) for t in _texts(table.column("text"))]
+        ends = np.cumsum([0, *map(len, texts)]) // 4
+        ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(texts), "<i4")))
+        return pa.table({id_col: table.column("id"), "token_ids": ids})
 
     words = packed.groupBy("chunk").applyInArrow(list_words, "bucket int, chunk int, words binary")
     encoded = words.groupBy("bucket").applyInArrow(encode_bucket, "chunk int, bucket int, ids binary")
@@ -141,13 +158,13 @@ def _texts(column: pa.ChunkedArray):
     return (unpack(x.as_py()).decode() for x in column)
 
 
-def _word_lists(column: pa.ChunkedArray, buckets: int) -> dict[int, list[str]]:
-    """A chunk's distinct words by bucket, in an order that does not depend on that of its rows."""
+def _word_lists(column: pa.ChunkedArray, frequent: dict[str, bytes], buckets: int) -> dict[int, list[str]]:
+    """A chunk's distinct words by bucket, without ``frequent`` ones, in an order that does not depend on that of its rows."""
     words: set[str] = set()
     for text in _texts(column):
         words.update(split_words(text))
     lists: dict[int, list[str]] = {}
-    for word in sorted(words):
+    for word in sorted(words - frequent.keys()):
         lists.setdefault(crc32(word.encode()) % buckets, []).append(word)
     return lists
 
@@ -174,7 +191,13 @@ def decoder(vocabulary: str):
     Bytes that are no UTF-8 become U+FFFD; null ids give an empty text.
     """
     piece = piece_table(vocabulary).__getitem__
-    return lambda ids: b"".join(map(piece, ids or ())).decode("utf-8", "replace")
+    return lambda ids: b"".join(map(piece, ids if ids is not None else ())).decode("utf-8", "replace")
+
+
+def id_arrays(column: pa.ListArray) -> list[np.ndarray]:
+    """The ids of each row as an array over the column's own memory; null rows have none."""
+    values, ends = column.values.to_numpy(), column.offsets.to_numpy()
+    return [values[i:j] for i, j in zip(ends, ends[1:])]
 
 
 def decode_documents(encoded: DataFrame, vocabulary: str, ids_col: str = "token_ids") -> DataFrame:
@@ -182,6 +205,6 @@ def decode_documents(encoded: DataFrame, vocabulary: str, ids_col: str = "token_
 
     def prepare():
         decode = decoder(vocabulary)
-        return lambda rows: [[decode(ids) for ids in rows]]
+        return lambda rows: [[decode(ids.tolist()) for ids in id_arrays(rows)]]
 
-    return annotate(encoded, ids_col, {"decoded": "string"}, prepare)
+    return annotate(encoded, ids_col, {"decoded": "string"}, prepare, as_arrow=True)

@@ -8,13 +8,12 @@ from __future__ import annotations
 
 import hashlib
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizgleaner.llm import (
-    bpe_words, collocations, decontamination, host_rules, license_index, merkle_manifest, quality_votes, secret_formats, simhash_anchors,
-    suffix_dedup, token_files, toxicity, web_archives,
+    bpe_words, collocations, decontamination, host_rules, license_index, merkle_manifest, quality_votes, secret_formats,
+    simhash_anchors, suffix_dedup, token_files, toxicity, web_archives,
 )
 from bizgleaner.llm.labelled import sample_labels
 from bizgleaner.llm.rows import annotate
@@ -129,11 +128,16 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     def prepare():
         decode = bpe_words.decoder(vocabulary)
         sha = lambda data: hashlib.sha256(data).hexdigest()
-        return lambda rows: [list(map(len, rows)), [sha(np.array(ids, "<u4").tobytes()) for ids in rows],
-                             [sha(decode(ids).encode()) for ids in rows]]
+
+        def digest(column):
+            rows = bpe_words.id_arrays(column)
+            return [list(map(len, rows)), [sha(ids.astype("<u4").tobytes()) for ids in rows],
+                    [sha(decode(ids.tolist()).encode()) for ids in rows]]
+
+        return digest
 
     digests = {"n_tokens": "long", "ids_sha256": "string", "decoded_sha256": "string"}
-    return annotate(encoded, "token_ids", digests, prepare, keep_source=False)
+    return annotate(encoded, "token_ids", digests, prepare, keep_source=False, as_arrow=True)
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

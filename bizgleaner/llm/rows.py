@@ -37,13 +37,15 @@ def record_batch(fields: dict[str, str], columns: Sequence[Iterable]) -> pa.Reco
 
 
 def annotate(df: DataFrame, column: str, fields: dict[str, str],
-             prepare: Callable[[], Callable[[list], Sequence[Iterable]]], keep_source: bool = True) -> DataFrame:
+             prepare: Callable[[], Callable[[list], Sequence[Iterable]]], keep_source: bool = True,
+             as_arrow: bool = False) -> DataFrame:
     """``df`` with the columns ``fields`` computed from the values of ``column``.
 
     ``prepare`` runs once per task and returns a function from a list of values to one
     list per field. All columns of ``df`` are kept, except that a column whose name
     (in any case) is that of a result is replaced by the result, and ``column`` itself is
-    left out without ``keep_source``. No row is dropped, added or moved, so repeated rows
+    left out without ``keep_source``. With ``as_arrow`` the function gets an Arrow array
+    instead of a list, which spares long lists of numbers the way through Python. No row is dropped, added or moved, so repeated rows
     and null keys need no care.
     """
     source = df.columns.index(column)
@@ -57,7 +59,8 @@ def annotate(df: DataFrame, column: str, fields: dict[str, str],
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS_AT_ONCE):
                 part = batch.slice(start, ROWS_AT_ONCE)
-                results = record_batch(fields, compute(part.column(source).to_pylist()))
+                values = part.column(source)
+                results = record_batch(fields, compute(values if as_arrow else values.to_pylist()))
                 yield pa.RecordBatch.from_arrays([part.column(i) for i in kept] + results.columns, names=names)
 
     return df.mapInArrow(run, schema)
