@@ -194,5 +194,6 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
                     if rows:
                         yield record_batch(RECORD, list(zip(*rows)))
 
-    spread = archives.select("archive").repartition(F.col("archive"))
+    # by number: the names are so few bytes that adaptive execution would give them all to one task
+    spread = archives.select("archive").repartition(max(1, archives.count()))
     return spread.mapInArrow(read, schema_of(RECORD))
