@@ -9,6 +9,7 @@ segments of a block side by side through one lookup table.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterable
 
@@ -29,13 +30,17 @@ MAX_BITS = 20
 BLOCK = 1 << 18
 SEGMENT = 256
 
+# White space that is too long for the faster encoder, which then runs out of stack.
+LONG_SPACE = re.compile(r"\s{100000}")
+
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def text_encoder(vocabulary: str):
     """A function from texts to ids: byte-pair merges in the order of the vocabulary's ids.
 
-    The ids are those that the vocabulary's own tokenizer gives without adding any.
+    The ids are those that the vocabulary's own tokenizer gives without adding any. Texts
+    with very long white space go to that tokenizer itself.
     """
     import tiktoken
 
@@ -45,6 +50,8 @@ def text_encoder(vocabulary: str):
 
     def encode(text: str | None) -> np.ndarray:
         text = text or ""
+        if len(text) >= 100_000 and LONG_SPACE.search(text):
+            return np.array(load_tokenizer(vocabulary).encode(text, add_special_tokens=False).ids, np.uint32)
         if any(token in text for token in added):
             return np.array(encoding.encode(text, allowed_special="all"), np.uint32)
         return np.array(encoding.encode_ordinary(text), np.uint32)

@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from bizgleaner.llm import (
@@ -81,6 +82,11 @@ def test_token_file_round_trip(spark, scratch):
     assert token_files.read_token_file(spark, f"{scratch}/empty").count() == 0
 
 
+@pytest.mark.parametrize("text", [" " * 1_000_000, "a" + "\n" * 1_000_000 + " b"])
+def test_very_long_white_space(text):
+    assert token_files.text_encoder(VOCABULARY)(text).tolist() == library_ids(text)
+
+
 # -- secrets -----------------------------------------------------------------------------
 
 
@@ -171,6 +177,13 @@ def test_archives(spark, scratch):
     assert got == expected and len(rows) == len(pages)
 
 
+def test_archives_are_read_by_many_tasks(spark, scratch):
+    pages = spark.range(300).selectExpr("id as page_id", "'u' as url", "repeat(cast(id as string), 90) as html").repartition(30)
+    folder = f"file://{scratch}/archives"
+    records = web_archives.read_archives(web_archives.write_archives(pages, folder, archive_bytes=100), folder)
+    assert records.select(F.spark_partition_id()).distinct().count() > 10 and records.count() == 300
+
+
 def test_zip64_directory():
     out = io.BytesIO()
     with zipfile.ZipFile(out, "w", zipfile.ZIP_STORED) as archive:
