@@ -3,6 +3,8 @@ list of search URLs the collector runs, with their positions in the collector's
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -176,3 +178,27 @@ def first_seen(searches: DataFrame, result_links: DataFrame) -> DataFrame:
         "card_pos",
         "search_url",
     )
+
+
+def fewest_searches(found: DataFrame) -> DataFrame:
+    """A short list of searches per state that finds every profile: state, search_url, n_new, n_profiles.
+
+    ``found`` has the distinct (state, search_url, href). The list is that of choosing, again
+    and again, the search with the most profiles not found yet, ties by the smallest URL. A
+    search that beats every other one with which it shares such a profile is chosen before
+    any of those whatever happens elsewhere, and keeps its profiles until then. So each round
+    chooses all such searches at once, and the rounds are far fewer than the searches.
+    """
+    sizes = found.groupBy("state", "search_url").agg(F.count(F.lit(1)).alias("n_profiles"))
+    left, chosen = found, []
+    while not left.isEmpty():
+        gains = left.groupBy("state", "search_url").agg(F.count(F.lit(1)).alias("n_new"))
+        best = left.join(gains, ["state", "search_url"]).groupBy("state", "href").agg(
+            F.min(F.struct((-F.col("n_new")).alias("rank"), "search_url")).alias("best"))
+        won = best.groupBy("state", "best").agg(F.count(F.lit(1)).alias("n_new")).where(F.col("n_new") == -F.col("best.rank"))
+        chosen.append(relational.reuse(won.select("state", "best.search_url", "n_new"), "chosen"))
+        covered = left.join(chosen[-1], ["state", "search_url"], "left_semi").select("state", "href").distinct()
+        left = relational.reuse(left.join(covered, ["state", "href"], "left_anti"), "uncovered")
+    if not chosen:
+        return sizes.select("state", "search_url", F.lit(0).cast("long").alias("n_new"), "n_profiles")
+    return reduce(DataFrame.unionByName, chosen).join(sizes, ["state", "search_url"])

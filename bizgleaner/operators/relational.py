@@ -180,3 +180,38 @@ def reuse(df: DataFrame, name: str = "table") -> DataFrame:
     path = sessions.scratch_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def with_next(df: DataFrame, group: list[str], order: str, column: str, next_col: str) -> DataFrame:
+    """Add ``next_col``: the value of ``column`` in the group's next row by ``order``, null in the last.
+
+    No two rows of a group may share their ``order`` value. Rows meet the next one by rank, so
+    a group may be of any size.
+    """
+    ranked = reuse(rank_within(df, group, [order], "_rank"), "ranked")
+    following = ranked.select(*group, (F.col("_rank") - 1).alias("_rank"), F.col(column).alias(next_col))
+    return ranked.join(following, [*group, "_rank"], "left").select(*df.columns, next_col)
+
+
+def max_before(df: DataFrame, group: list[str], order: list[str], column: str, max_col: str,
+               partitions: int | None = None) -> DataFrame:
+    """Add ``max_col``: the greatest ``column`` among the group's earlier rows, null in the first."""
+    ranged = _ranged(df, group, order, partitions)
+    inside = Window.partitionBy("_range", *group).orderBy(*_sort_cols(order)).rowsBetween(Window.unboundedPreceding, -1)
+    tops = ranged.groupBy("_range", *group).agg(F.max(column).alias("_top"))
+    before = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carry = tops.select("_range", *group, F.max("_top").over(before).alias("_carry"))
+    joined = ranged.withColumn("_local", F.max(column).over(inside)).join(carry, ["_range", *group])
+    return joined.select(*df.columns, F.greatest("_local", "_carry").alias(max_col))
+
+
+def merge_periods(df: DataFrame, group: list[str], start: str, end: str) -> DataFrame:
+    """One row per ``group`` and unbroken period: periods that overlap or touch become one.
+
+    Neither ``start`` nor ``end`` may be null. A group may have any number of periods.
+    """
+    periods = df.groupBy(*group, start).agg(F.max(end).alias(end))
+    begun = max_before(periods, group, [start], end, "_reached")
+    opens = F.col("_reached").isNull() | (F.col("_reached") < F.col(start))
+    whole = fill_forward(begun.withColumn("_from", F.when(opens, F.col(start))), ["_from"], group, [start])
+    return whole.groupBy(*group, F.col("_from").alias(start)).agg(F.max(end).alias(end))

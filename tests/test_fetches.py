@@ -1,9 +1,12 @@
 """Planned fetches and followed redirects against plain Python."""
 
+import math
+import random
 from urllib.parse import urljoin
 
 import pytest
 
+from bizgleaner.operators import planning
 from bizgleaner.plans import collector, fetches
 from bizgleaner.sources import tables
 
@@ -58,3 +61,86 @@ def test_long_chains_loops_and_broken_hops(spark):
     assert [got[url(u)][0] for u in ("l0", "tail", "self", "b", "to-b", "e")] == ["loop"] * 3 + ["broken"] * 3
     assert fetches.redirect_ends(df.limit(0)).count() == 0
     assert {r["outcome"] for r in fetches.redirect_ends(df.where("url like '%/l%'")).collect()} == {"loop"}
+
+
+def covering(found):
+    """Searches chosen one after another, always the one with the most profiles that none before it has."""
+    for state in {s for s, _, _ in found}:
+        profiles = {}
+        for s, url, href in found:
+            if s == state:
+                profiles.setdefault(url, set()).add(href)
+        seen = set()
+        while True:
+            new, url = min((-len(p - seen), url) for url, p in profiles.items())
+            if not new:
+                break
+            seen |= profiles[url]
+            yield state, url, -new, len(profiles[url])
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_fewest_searches(spark, data_dir, name):
+    folder = f"{data_dir}/{name}"
+    cards = {}
+    for r in collector.result_links(spark, folder).collect():
+        cards.setdefault(r["url"], set()).add(r["href"])
+    searches = {(r["state"], r["search_url"]) for r in collector.plan_directory_searches(spark, folder).collect()}
+    want = sorted(covering([(s, url, href) for s, url in searches for href in cards.get(url, ()) if href is not None]))
+    assert want and sorted(map(tuple, fetches.fewest_searches(spark, folder).collect())) == want
+
+
+def test_fewest_searches_of_overlapping_pages(spark):
+    r = random.Random(3)
+    found = {(s, f"u{r.randrange(30):02}", f"p{r.randrange(60)}") for s in ("ca", "tx") for _ in range(250)}
+    chosen = planning.fewest_searches(spark.createDataFrame(sorted(found), "state string, search_url string, href string"))
+    assert sorted(map(tuple, chosen.collect())) == sorted(covering(found))
+    assert planning.fewest_searches(spark.createDataFrame([], "state string, search_url string, href string")).count() == 0
+
+
+def likeliest_rate(changed, unchanged):
+    """By bisection on the logarithm of the rate."""
+    low, high = -40.0, 40.0
+    for _ in range(200):
+        middle = (low + high) / 2
+        rate = math.exp(middle)
+        slope = sum(t / math.expm1(rate * t) if rate * t < 700 else 0.0 for t in changed) - sum(unchanged)
+        low, high = (middle, high) if slope > 0 else (low, middle)
+    return math.exp(low)
+
+
+def rates(fetched):
+    """{url: (n_fetches, change_rate, p_changed)} of (url, time in days, page_id, html)."""
+    pages = {}
+    for url, t, page_id, html in sorted(fetched, key=lambda f: f[:3]):
+        pages.setdefault(url, {})[t] = html
+    now = max(t for times in pages.values() for t in times)
+    for url, times in pages.items():
+        steps = list(zip(sorted(times), sorted(times)[1:]))
+        changed = [b - a for a, b in steps if times[a] != times[b]]
+        rate = likeliest_rate([30.0, *changed], [30.0, *[b - a for a, b in steps if times[a] == times[b]]])
+        yield url, (len(times), rate, -math.expm1(-rate * (now - max(times))))
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_refetch_priorities(spark, data_dir, name):
+    folder = f"{data_dir}/{name}"
+    good = tables.web_pages(spark, folder).where("http_status = 200 and html is not null")
+    want = dict(rates([(r["url"], r["t"] / 86_400_000_000, r["page_id"], r["html"]) for r in
+                       good.selectExpr("url", "unix_micros(fetched_at) t", "page_id", "html").collect()]))
+    found = fetches.refetch_priorities(spark, folder).collect()
+    assert len(found) == len(want)
+    assert {r["url"]: tuple(r)[1:] for r in found} == {url: pytest.approx(v, rel=1e-6, abs=1e-9) for url, v in want.items()}
+    assert [r["p_changed"] for r in found] == sorted((r["p_changed"] for r in found), reverse=True)
+
+
+def test_change_rates_of_extreme_intervals(spark):
+    # made-up fetches: one page changes every second and once after months, another never
+    times = [*range(50), 50 + 90 * 86_400]
+    rows = [("fast", t, i, str(i)) for i, t in enumerate(times)] + [("still", t, 100 + t, "x") for t in (0, 7_000_000)] + [("once", 5, 999, "x")]
+    df = spark.createDataFrame(rows, "url string, t long, page_id long, html string").selectExpr(
+        "url", "timestamp_seconds(t) as fetched_at", "page_id", "html", "200 as http_status")
+    want = dict(rates([(url, t / 86_400, page_id, html) for url, t, page_id, html in rows]))
+    found = {r["url"]: (r["n_fetches"], r["change_rate"], r["p_changed"]) for r in fetches.change_rates(df).collect()}
+    assert found == {url: pytest.approx(v, rel=1e-6, abs=1e-9) for url, v in want.items()}
+    assert fetches.change_rates(df.limit(0)).count() == 0
