@@ -27,13 +27,15 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 KINDS = ("assign", "access", "hex")
 INFERRED = "format"
+END = ""
 ORDINARY = "ordinary"
 
 # A token that may be a credential: as long as the shortest access key.
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 
-# Distinct example strings per kind from which its automaton is inferred.
-EXAMPLES = 400
+# Distinct example strings per kind from which its automaton is inferred, and their greatest
+# length: longer ones, such as embedded files, are found by the patterns but teach no format.
+EXAMPLES, LONGEST_EXAMPLE = 400, 256
 
 _HEX_RUN = bytes(1 if chr(b) in "0123456789abcdef" else 0 for b in range(256))
 _CLASSES = str.maketrans(
@@ -113,7 +115,8 @@ def infer_automaton(strings: list[str], alpha: float = 0.05) -> list[dict[str, t
     """Probabilistic automaton of the strings' character classes.
 
     Returned as a list of states ``{symbol: (log of its probability, next state)}``, the
-    first being the start.
+    first being the start. The symbol ``END`` stands for the string's end, so its length is
+    part of a format.
     """
     root = State()
     for string in strings:
@@ -140,7 +143,8 @@ def infer_automaton(strings: list[str], alpha: float = 0.05) -> list[dict[str, t
             known = {id(k) for k in kept}
             at = next((i for i, k in enumerate(kept) if any(id(s) not in known for s in k.to.values())), at)
     number = {id(k): i for i, k in enumerate(kept)}
-    return [{s: (math.log(n / (k.passed - k.ended)), number[id(k.to[s])]) for s, n in k.left.items()} for k in kept]
+    return [{s: (math.log(n / k.passed), number[id(k.to[s])]) for s, n in k.left.items()}
+            | ({END: (math.log(k.ended / k.passed), i)} if k.ended else {}) for i, k in enumerate(kept)]
 
 
 # Log probability of a symbol that a state has never seen: one of them makes a token untypical.
@@ -148,12 +152,12 @@ UNSEEN = math.log(1e-9)
 
 
 def log_likelihood(automaton: list, string: str) -> float:
-    """Mean log probability of a symbol of the string; an unseen symbol stays in its state."""
+    """Mean log probability of a symbol of the string, its end included; an unseen symbol stays in its state."""
     total, state = 0.0, 0
-    for symbol in string.translate(_CLASSES):
+    for symbol in (*string.translate(_CLASSES), END):
         p, state = automaton[state].get(symbol, (UNSEEN, state))
         total += p
-    return total / len(string)
+    return total / (len(string) + 1)
 
 
 @dataclass
@@ -207,7 +211,7 @@ def fit_formats(examples: dict[str, list[str]]) -> Formats | None:
 
 
 def gather_examples(docs: DataFrame, text_col: str = "text", limit: int = EXAMPLES) -> dict[str, list[str]]:
-    """At most ``limit`` distinct strings per kind, chosen by hash from all documents.
+    """At most ``limit`` distinct strings per kind, chosen by hash from all documents, none over 256 characters.
 
     Each task keeps the strings with the smallest hashes, so what is written is bounded
     by the number of tasks, and what reaches the driver by ``limit``.
@@ -229,6 +233,8 @@ def gather_examples(docs: DataFrame, text_col: str = "text", limit: int = EXAMPL
                 found = [(kind, value) for _, _, kind, value in spans]
                 found += [(ORDINARY, token) for _, _, token in other_tokens(text, spans)]
                 for kind, value in found:
+                    if len(value) > LONGEST_EXAMPLE:
+                        continue
                     best[kind][value] = xxhash.xxh64_intdigest(value.encode()) >> 1
                     if len(best[kind]) > 20 * limit:
                         trim(kind)

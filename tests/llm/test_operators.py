@@ -91,7 +91,9 @@ def test_very_long_white_space(text):
 
 
 def brute_spans(text):
-    assign = re.compile(secret_formats.ASSIGN.pattern, re.ASCII)
+    # the name in either case, then a value of its own alphabet
+    assign = re.compile(r"""([Pp][Aa][Ss][Ss][Ww][Oo][Rr][Dd]|[Pp][Aa][Ss][Ss][Ww][Dd]|[Ss][Ee][Cc][Rr][Ee][Tt]|[Tt][Oo][Kk][Ee][Nn]|"""
+                        r"""[Aa][Pp][Ii]_?[Kk][Ee][Yy])["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""")
     found = [(m.start(), 0, m.end()) for m in assign.finditer(text) if len(m[2]) >= 8]
     found += [(m.start(), 1, m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16]
     found += [(m.start(), 2, m.end()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32]
@@ -126,6 +128,18 @@ def test_secrets(spark):
     assert clean[len(texts) - 2] is None and clean[3] == texts[3] and clean[1] == "key [secret] here"
 
 
+def test_formats_learn_length_but_not_from_long_values(spark):
+    """The credentials are invented for the test."""
+    r = random.Random(9)
+    value = lambda n: "".join(r.choice("0123456789abcdefghij") for _ in range(n))
+    texts = [f"token={value(24)} and {'word' * 5}{i % 7}" for i in range(200)] + [f"secret={value(2_000_000)}"]
+    examples = secret_formats.gather_examples(frame(spark, [(i, t, None, None) for i, t in enumerate(texts)]))
+    assert len(examples["assign"]) == 200 and max(map(len, examples["assign"])) == 24
+    automaton = secret_formats.infer_automaton(["ab1" * 8] * 300)
+    likelihood = lambda n: secret_formats.log_likelihood(automaton, "ab1" * n)
+    assert likelihood(8) > likelihood(4)
+
+
 # -- licences ------------------------------------------------------------------------------
 
 
