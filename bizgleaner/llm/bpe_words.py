@@ -72,15 +72,17 @@ def encode_words(tokenizer, words: list[str], at_once: int = 5_000) -> list[byte
     return ids
 
 
-def frequent_words(docs: DataFrame, vocabulary: str, id_col: str, text_col: str) -> dict[str, bytes]:
+def frequent_words(docs: DataFrame, n_docs: int, vocabulary: str, id_col: str, text_col: str) -> dict[str, bytes]:
     """The ids of frequent words: at most FREQUENT_WORDS, as a bounded sample of the documents has them.
 
     Which words these are changes how much is shuffled, not what comes out.
     """
-    sample = docs.select(F.substring(text_col, 1, SAMPLE_CHARS).alias("text"), F.xxhash64(id_col, text_col).alias("_at"))
-    words = Counter(w for row in sample.orderBy("_at").limit(SAMPLE_ROWS).collect() for w in split_words(row.text or ""))
-    chosen = [w for w, n in words.most_common(FREQUENT_WORDS) if n > 1]
-    return dict(zip(chosen, encode_words(load_tokenizer(vocabulary), chosen)))
+    share = min(1.0, SAMPLE_ROWS / max(1, n_docs))
+    chosen = F.pmod(F.xxhash64(text_col, id_col), F.lit(1 << 40)) < int(share * (1 << 40))
+    sample = docs.where(chosen).select(F.substring(text_col, 1, SAMPLE_CHARS).alias("text")).limit(2 * SAMPLE_ROWS)
+    words = Counter(w for row in sample.collect() for w in split_words(row.text or ""))
+    common = [w for w, n in words.most_common(FREQUENT_WORDS) if n > 1]
+    return dict(zip(common, encode_words(load_tokenizer(vocabulary), common)))
 
 
 def pack_list(values: list[bytes]) -> bytes:
@@ -108,7 +110,7 @@ def encode_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", t
     texts have no ids. One row comes out for each row that goes in, with repeated and null
     ids as they are.
     """
-    size = docs.agg(F.sum(F.length(text_col))).first()[0] or 0
+    size, n_docs = docs.agg(F.coalesce(F.sum(F.length(text_col)), F.lit(0)), F.count(F.lit(1))).first()
     chunks = max(shuffle_partitions(docs), -(-size // chunk_chars))
     id_field = docs.schema[id_col]
     rows = docs.select(
@@ -116,7 +118,7 @@ def encode_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", t
         F.col(id_col).alias("id"), F.col(text_col).alias("text"),
     )
     packed = annotate(rows, "text", {"text": "binary"}, _compress).repartition("chunk")
-    shared = docs.sparkSession.sparkContext.broadcast(frequent_words(docs, vocabulary, id_col, text_col))
+    shared = docs.sparkSession.sparkContext.broadcast(frequent_words(docs, n_docs, vocabulary, id_col, text_col))
 
     def list_words(table: pa.Table) -> pa.Table:
         lists = _word_lists(table.column("text"), shared.value, chunks)
