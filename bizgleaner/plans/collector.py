@@ -397,7 +397,8 @@ def resume_collection(spark: SparkSession, folder: str, finished=()) -> DataFram
     """Restart the collector after a stop: collect only the states not in ``finished``.
 
     Each collected state's listings (Parquet, by state) and city files replace whatever
-    partial output it has; finished states are neither recomputed nor rewritten. The
+    partial output it has; a city file that the stopped run left and this one has no rows for
+    becomes header-only. Finished states are neither recomputed nor rewritten. The
     returned rows are the listings output of every wanted state, which equals one
     uninterrupted run.
     """
@@ -408,7 +409,12 @@ def resume_collection(spark: SparkSession, folder: str, finished=()) -> DataFram
     todo = rows.where(~F.col("state").isin(list(finished))) if finished else rows
     todo = relational.reuse(todo)
     todo.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("state").parquet(out)
-    sinks.write_city_files(sinks.city_file_frame(todo), sessions.output_dir(spark, "city_listings"))
+    path = sessions.output_dir(spark, "city_listings")
+    frame = sinks.city_file_frame(todo)
+    sinks.write_city_files(frame, path)
+    left = sinks.written_cities(spark, path).where(~F.col("state").isin(list(finished)))
+    left = left.join(frame.select("state", "file_name").distinct(), ["state", "file_name"], "left_anti")
+    sinks.write_empty_city_files(relational.reuse(left, "emptied_cities"), path)
     # the wanted states are searched states, bounded by the checked code table
     done = todo.select("state").distinct()
     if finished:
