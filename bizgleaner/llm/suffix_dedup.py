@@ -33,9 +33,9 @@ WHOLE = LENGTH + SIDE
 ALL = (1 << SIDE + 1) - 1  # one bit for each window around a core
 
 # Characters of text whose suffixes are sorted together.
-CHUNK_CHARS = 4_000_000
+CHUNK_CHARS = 3_000_000
 # Cores, and sorted strings, that one task looks at together.
-CORES_AT_ONCE, STRINGS_AT_ONCE = 4_000_000, 400_000
+CORES_AT_ONCE, STRINGS_AT_ONCE = 2_000_000, 120_000
 # A core with more occurrences is compared window by window, which spreads its strings over tasks.
 FREQUENT = 10_000
 
