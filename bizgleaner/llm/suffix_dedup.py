@@ -290,11 +290,13 @@ def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         sizes, lists = table.column("n").to_pylist(), table.column("cores").to_pylist()
         lists = [_unpack(x, n, "<u8", "<u4") for x, n in zip(lists, sizes)]
         _, which = np.unique(np.concatenate([np.cumsum(d, dtype=np.uint64) for d, _ in lists]), return_inverse=True)
-        total = np.bincount(which, np.concatenate([c for _, c in lists]))[which]
+        counts = np.concatenate([c for _, c in lists]).astype(np.int64)
+        total = np.bincount(which, counts)[which]
         state = np.where(total > frequent, OFTEN, np.where(total > 1, TWICE, ONCE)).astype(np.uint8)
-        each = np.split(state, np.cumsum(sizes)[:-1])
+        ends = np.cumsum(sizes)[:-1]
+        each, strings = np.split(state, ends), np.split(counts * np.array([0, 1, SIDE + 1])[state], ends)
         return pa.table({"chunk": table.column("chunk"), "part": table.column("bucket"), "n": table.column("n"),
-                         "sorted": pa.array([int((s == TWICE).sum() + (SIDE + 1) * (s == OFTEN).sum()) for s in each], pa.int64()),
+                         "sorted": pa.array([int(n.sum()) for n in strings], pa.int64()),
                          "data": pa.array([_pack(s) for s in each], pa.binary())})
 
     cores = packed.applyInArrow(list_cores, struct({"bucket": "int", "chunk": "int", "n": "long", "cores": "binary"}))
