@@ -88,7 +88,11 @@ class Chunk:
         return (places >= self.starts[doc]) & (places + LENGTH <= self.ends[doc])
 
     def cores(self, block: int = 1 << 17) -> tuple[np.ndarray, np.ndarray]:
-        """Places and hashes of all windows' cores, in order."""
+        """Places and hashes of all windows' cores, in order.
+
+        Least hashes crowd near zero, so they are spread over all 40 bits again: ranges of them then
+        hold about as many cores each. Different hashes stay different.
+        """
         places, hashes, size = [], [], len(self.data) - WHOLE
         inside = np.zeros(size + 1, np.int8)  # +1 where windows begin to fit, -1 where they end
         fits = self.ends - self.starts >= LENGTH
@@ -108,7 +112,7 @@ class Chunk:
             places.append(at + start)
             hashes.append(found[at])
             least_before = least[-SIDE:]
-        return np.concatenate(places), np.concatenate(hashes)
+        return np.concatenate(places), np.concatenate(hashes) * np.uint64(0x9E3779B97F4A7C15) & np.uint64((1 << 40) - 1)
 
 
 @dataclass
