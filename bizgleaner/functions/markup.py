@@ -1,4 +1,4 @@
-"""Browser-like reading of stored HTML, and the selectors the directory jobs use.
+"""Browser-like reading of stored HTML: the elements of a page, which jobs choose from in Spark.
 
 This module runs inside Spark tasks (through ``mapInArrow``) and imports only the
 standard library, so it can be shipped to executors by value.
@@ -215,32 +215,6 @@ def parse(html):
 # -- tree walking -------------------------------------------------------------
 
 
-def iter_elements(node):
-    """Elements under ``node`` in document order (pre-order), ``node`` excluded."""
-    stack = [iter(node.children)]
-    while stack:
-        for child in stack[-1]:
-            if type(child) is Element:
-                yield child
-                stack.append(iter(child.children))
-                break
-        else:
-            stack.pop()
-
-
-def classes(el):
-    return el.attrs.get("class", "").split()
-
-
-def has_class(el, name):
-    value = el.attrs.get("class")
-    return value is not None and name in value.split()
-
-
-def is_div_with(el, name):
-    return el is not None and el.tag == "div" and has_class(el, name)
-
-
 def raw_text(el):
     """Concatenated descendant text outside script and style."""
     parts = []
@@ -322,167 +296,41 @@ def resolve(base, href):
         return href
 
 
-# -- the extractions ------------------------------------------------------------
-
-PARTS = (
-    "is_home",
-    "city_links",
-    "category_links",
-    "result_links",
-    "has_details",
-    "is_profile",
-    "fields",
-    "link_text",
-    "external_link",
-    "has_panel",
-    "additional_info",
-    "text",
-    "contact_href",
-    "anchors",
-    "table_rows",
-)
+# -- what a page consists of ---------------------------------------------------------
 
 
-def extract(html, base, parts):
-    """All requested extractions of one page, as a dict of plain Python values.
+def page_elements(html, base, with_text=()):
+    """(elements, text) of one page: its elements in document order and the text of its body.
 
-    ``base`` is the URL links resolve against. A missing page or one that fails to
-    parse gives the empty value of every part.
+    An element is (tag, class, href, parent, end, text, lines, raw_href): ``parent`` is its parent's place
+    in the list (-1 at the top) and ``end`` the place after its last descendant. A link's ``href`` is
+    absolute, as a browser resolves it against ``base``, and its ``raw_href`` is as written. Texts are
+    read only for elements whose tag, or a class of whose parent, is in ``with_text``, and that of the
+    body only if ``"body"`` is. A missing page, or one that fails to parse, has no elements and no text.
     """
-    out = empty_parts(parts)
     if html is None:
-        return out
+        return [], None
     try:
-        doc = parse(html)
+        page = parse(html)
     except Exception:
-        return out
-    want = set(parts)
-    elements = list(iter_elements(doc.root))
-
-    if "is_home" in want or "city_links" in want:
-        container = next((e for e in elements if is_div_with(e, "cities-container")), None)
-        out["is_home"] = container is not None
-        if container is not None and "city_links" in want:
-            links = []
-            for e in iter_elements(container):
-                if e.tag == "a" and e.parent.tag == "li" and "state" not in e.parent.attrs.get("class", ""):
-                    links.append(resolve(base, e.attrs.get("href")))
-            out["city_links"] = links
-
-    if "category_links" in want:
-        cats = []
-        for e in elements:
-            p = e.parent
-            if (
-                e.tag == "a"
-                and p.tag == "li"
-                and p.parent is not None
-                and p.parent.tag == "ul"
-                and is_div_with(p.parent.parent, "categories-wrapper")
-            ):
-                cats.append({"href": resolve(base, e.attrs.get("href")), "label": element_text(e)})
-        out["category_links"] = cats
-
-    if "result_links" in want:
-        cards = []
-        for e in elements:
-            p = e.parent
-            if e.tag == "a" and is_div_with(p, "card") and is_div_with(p.parent, "list-container"):
-                cards.append(resolve(base, e.attrs.get("href")))
-        out["result_links"] = cards
-
-    need_link = want & {"external_link", "fields"}
-    link = None
-    if need_link:
-        for e in elements:
-            if e.tag != "a":
-                continue
-            anc = e.parent
-            while anc is not None and not is_div_with(anc, "external-links-container"):
-                anc = anc.parent
-            if anc is not None:
-                link = resolve(base, e.attrs.get("href"))
-                break
-
-    if want & {"has_details", "is_profile", "fields", "link_text", "external_link"}:
-        has_details = False
-        children = []
-        for e in elements:
-            if e.tag == "div" and has_class(e, "business-details"):
-                has_details = True
-            if is_div_with(e.parent, "business-details"):
-                children.append(e)
-        out["has_details"] = has_details
-        out["is_profile"] = bool(children)
-        if "external_link" in want:
-            out["external_link"] = link if has_details else None
-        if want & {"fields", "link_text"}:
-            fields = {}
-            link_text = None
-            for child in children:
-                key = child.attrs.get("class")
-                if key is None:
-                    continue
-                if key == "external-links-container":
-                    fields[key] = link
-                    link_text = element_text(child)
-                else:
-                    fields[key] = line_text(child)
-            out["fields"] = [{"key": k, "value": v} for k, v in fields.items()]
-            out["link_text"] = link_text
-
-    if "has_panel" in want or "additional_info" in want:
-        for e in elements:
-            if is_div_with(e, "panel-details") and is_div_with(e.parent, "panel-container"):
-                out["has_panel"] = True
-                out["additional_info"] = element_text(e)
-                break
-        else:
-            out["has_panel"] = False
-
-    if "text" in want:
-        out["text"] = None if doc.body is None else " ".join(text_nodes(doc.body)).strip()
-
-    if "contact_href" in want:
-        for e in elements:
-            href = e.attrs.get("href") if e.tag == "a" else None
-            if href is not None and ("contact" in href or "Contact" in href or "CONTACT" in href):
-                out["contact_href"] = resolve(base, href)
+        return [], None
+    wanted = frozenset(with_text)
+    found, stack = [], [(iter(page.root.children), -1)]
+    while stack:
+        children, parent = stack[-1]
+        for child in children:
+            if type(child) is Element:
+                name, href = child.attrs.get("class"), child.attrs.get("href") if child.tag == "a" else None
+                above = child.parent.attrs.get("class")
+                lines = above is not None and not wanted.isdisjoint(above.split())
+                text = lines or child.tag in wanted and child.tag != "body"
+                stack.append((iter(child.children), len(found)))
+                found.append([child.tag, name, resolve(base, href), parent, 0, element_text(child) if text else None,
+                              line_text(child) if lines else None, href])
                 break
-
-    if "anchors" in want:
-        out["anchors"] = [
-            resolve(base, e.attrs["href"]) for e in elements if e.tag == "a" and "href" in e.attrs
-        ]
-
-    if "table_rows" in want:
-        rows = []
-        for e in elements:
-            if e.tag != "tr":
-                continue
-            owner = e.parent
-            if owner is not None and owner.tag in TABLE_SECTIONS:
-                owner = owner.parent
-            if owner is None or owner.tag != "table" or not has_class(owner, "inner_table"):
-                continue
-            cells = [element_text(c) for c in e.children if type(c) is Element and c.tag in CELLS]
-            cells = (cells + ["", "", ""])[:3]
-            rows.append(cells)
-        out["table_rows"] = rows
-    return out
-
-
-_LIST_PARTS = frozenset(("city_links", "category_links", "result_links", "fields", "anchors", "table_rows"))
-_BOOL_PARTS = frozenset(("is_home", "has_details", "is_profile", "has_panel"))
-
-
-def empty_parts(parts):
-    out = {}
-    for p in parts:
-        if p in _LIST_PARTS:
-            out[p] = []
-        elif p in _BOOL_PARTS:
-            out[p] = False
         else:
-            out[p] = None
-    return out
+            stack.pop()
+            if parent >= 0:
+                found[parent][4] = len(found)
+    has_text = page.body is not None and "body" in wanted
+    return found, " ".join(text_nodes(page.body)).strip() if has_text else None

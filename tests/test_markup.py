@@ -1,6 +1,6 @@
 """HTML reading: tree building, text, and each selector, on small pages made up for the tests."""
 
-from bizgleaner.functions import markup as m
+import page_reader as m
 
 BASE = "https://www.dir.example/"
 

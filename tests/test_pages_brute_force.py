@@ -8,10 +8,10 @@ import collections
 import os
 import re
 
+import page_reader
 import pyarrow.parquet as pq
 import pytest
 
-from bizgleaner.functions import markup
 from bizgleaner.functions.columns import EMAIL_PATTERN
 from bizgleaner.plans import collector
 
@@ -19,7 +19,7 @@ from bizgleaner.plans import collector
 def latest_facts(folder):
     best = _latest_rows(folder)
     parts = ["is_profile", "external_link", "text", "contact_href"]
-    return {url: markup.extract(r["html"], r["final_url"] or r["url"], parts) for url, r in best.items()}
+    return {url: page_reader.extract(r["html"], r["final_url"] or r["url"], parts) for url, r in best.items()}
 
 
 def found(facts, url):
@@ -62,7 +62,7 @@ def test_harvest_emails_equals_nested_lookups(spark, data_dir, name):
 def test_first_seen_equals_minimum_over_searches(spark, data_dir, name):
     folder = os.path.join(data_dir, name)
     best = _latest_rows(folder)
-    cards = {url: markup.extract(r["html"], r["final_url"] or r["url"], ["result_links"])["result_links"]
+    cards = {url: page_reader.extract(r["html"], r["final_url"] or r["url"], ["result_links"])["result_links"]
              for url, r in best.items()}
     first = {}
     for s in collector.plan_directory_searches(spark, folder).collect():
@@ -83,7 +83,7 @@ def test_crawl_reachability_equals_breadth_first_search(spark, data_dir, name):
 
     folder = os.path.join(data_dir, name)
     best = _latest_rows(folder)
-    facts = {url: markup.extract(r["html"], r["final_url"] or r["url"], ["is_home", "anchors"]) for url, r in best.items()}
+    facts = {url: page_reader.extract(r["html"], r["final_url"] or r["url"], ["is_home", "anchors"]) for url, r in best.items()}
     reached = {url: (0, None) for url, f in facts.items() if f["is_home"]}
     level = sorted(reached)
     depth = 0
@@ -130,7 +130,7 @@ def _first_sightings(spark, folder, facts):
 def test_listings_equal_plain_lookups(spark, data_dir, name):
     folder = os.path.join(data_dir, name)
     parts = ["is_profile", "fields", "additional_info", "external_link", "text", "contact_href", "result_links"]
-    facts = {url: markup.extract(r["html"], r["final_url"] or r["url"], parts)
+    facts = {url: page_reader.extract(r["html"], r["final_url"] or r["url"], parts)
              for url, r in _latest_rows(folder).items()}
 
     def harvested(page):
@@ -176,7 +176,7 @@ def test_zip_table_equals_plain_table_reading(spark, data_dir, name):
         state = codes.get(unquote(segment))
         if state is None:
             continue
-        table = markup.extract(r["html"], url, ["table_rows"])["table_rows"]
+        table = page_reader.extract(r["html"], url, ["table_rows"])["table_rows"]
         for pos, cells in enumerate(table):
             if pos >= 2:
                 zip_code, city, county = (list(cells) + ["", "", ""])[:3]
@@ -192,7 +192,7 @@ def test_first_n_equals_card_prefix(spark, data_dir, name):
     from bizgleaner.plans import keywords
 
     folder = os.path.join(data_dir, name)
-    cards = {url: markup.extract(r["html"], r["final_url"] or r["url"], ["result_links"])["result_links"]
+    cards = {url: page_reader.extract(r["html"], r["final_url"] or r["url"], ["result_links"])["result_links"]
              for url, r in _latest_rows(folder).items()}
     expected = collections.Counter()
     for s in keywords.plan_keyword_searches(spark, folder).collect():
@@ -210,7 +210,7 @@ def test_follow_links_equals_dict_lookup(spark, data_dir, name):
     best = _latest_rows(folder)
     expected = collections.Counter()
     for url, r in best.items():
-        links = markup.extract(r["html"], r["final_url"] or r["url"], ["result_links"])["result_links"]
+        links = page_reader.extract(r["html"], r["final_url"] or r["url"], ["result_links"])["result_links"]
         for pos, href in enumerate(links):
             target = best.get(href)
             expected[(url, pos, href, target["page_id"] if target else None,
@@ -224,7 +224,7 @@ def test_follow_links_equals_dict_lookup(spark, data_dir, name):
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])
 def test_empty_searches_equal_dict_lookup(spark, data_dir, name):
     folder = os.path.join(data_dir, name)
-    cards = {url: markup.extract(r["html"], r["final_url"] or r["url"], ["result_links"])["result_links"]
+    cards = {url: page_reader.extract(r["html"], r["final_url"] or r["url"], ["result_links"])["result_links"]
              for url, r in _latest_rows(folder).items()}
     expected = collections.Counter()
     for s in collector.plan_directory_searches(spark, folder).collect():

@@ -6,9 +6,9 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from bizgleaner.functions import markup
 from bizgleaner.plans import collector
 
+import page_reader
 import sample_tables as st
 
 
@@ -26,7 +26,7 @@ def brute_force_changes(rows):
         parts = ["is_profile", "fields", "additional_info"]
         got = {}
         for name, r in (("latest", latest), ("previous", previous)):
-            got[name] = markup.extract(r["html"], r["final_url"] or r["url"], parts)
+            got[name] = page_reader.extract(r["html"], r["final_url"] or r["url"], parts)
         if not (got["latest"]["is_profile"] or got["previous"]["is_profile"]):
             continue
         lf = {e["key"]: e["value"] for e in got["latest"]["fields"]}
