@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from bizgleaner.plans import cleaner, collector
 from bizgleaner.sources import tables
-from bizgleaner.streaming import jobs, logs
+from bizgleaner.streaming import jobs, state
 
 import sample_tables as st
 
@@ -35,14 +35,6 @@ def split_table(spark, source, target, name, parts, order_col):
 
 
 def test_stream_jobs_match_batch_after_restart(spark, tmp_path):
-    spark.conf.set(logs.COMPACT_EVERY_CONF, "2")
-    try:
-        _stream_jobs_match_batch_after_restart(spark, tmp_path)
-    finally:
-        spark.conf.unset(logs.COMPACT_EVERY_CONF)
-
-
-def _stream_jobs_match_batch_after_restart(spark, tmp_path):
     source = st.write_folder(spark, str(tmp_path / "tables"))
     arriving = tmp_path / "arriving"
     arriving.mkdir()
@@ -59,13 +51,13 @@ def _stream_jobs_match_batch_after_restart(spark, tmp_path):
 
     folder = str(arriving)
     arrive(pages[:2] + exports[:1])
-    jobs.stream_page_emails(spark, folder, logs.table_stream(spark, folder, "web_pages", max_files=1))
-    jobs.stream_first_seen_profiles(spark, folder, logs.table_stream(spark, folder, "web_pages", max_files=1))
-    jobs.stream_export_reports(spark, folder, logs.table_stream(spark, folder, "listing_exports", max_files=1))
+    jobs.stream_page_emails(spark, folder, state.table_stream(spark, folder, "web_pages", max_files=1))
+    jobs.stream_first_seen_profiles(spark, folder, state.table_stream(spark, folder, "web_pages", max_files=1))
+    jobs.stream_export_reports(spark, folder, state.table_stream(spark, folder, "listing_exports", max_files=1))
     arrive(pages[2:] + exports[1:])
-    emails = jobs.stream_page_emails(spark, folder, logs.table_stream(spark, folder, "web_pages", max_files=1))
-    first = jobs.stream_first_seen_profiles(spark, folder, logs.table_stream(spark, folder, "web_pages", max_files=1))
-    reports = jobs.stream_export_reports(spark, folder, logs.table_stream(spark, folder, "listing_exports", max_files=1))
+    emails = jobs.stream_page_emails(spark, folder, state.table_stream(spark, folder, "web_pages", max_files=1))
+    first = jobs.stream_first_seen_profiles(spark, folder, state.table_stream(spark, folder, "web_pages", max_files=1))
+    reports = jobs.stream_export_reports(spark, folder, state.table_stream(spark, folder, "listing_exports", max_files=1))
 
     latest = collector.latest_pages(spark, source).select("url", "page_id", "fetched_at")
     expected_emails = collector.extract_emails(spark, source).join(latest, "url").select(
@@ -75,7 +67,7 @@ def _stream_jobs_match_batch_after_restart(spark, tmp_path):
     assert rows(reports) == rows(cleaner.state_report(spark, source))
 
 
-LOGGED = T.StructType([
+VERSIONS = T.StructType([
     T.StructField("k", T.StringType()),
     T.StructField("ts", T.LongType()),
     T.StructField("id", T.LongType()),
@@ -91,34 +83,32 @@ def _latest_by_brute_force(all_rows):
     return sorted(best.values())
 
 
-def test_compacted_log_equals_latest_over_whole_log(spark, tmp_path):
+def test_state_holds_the_latest_row_after_every_batch(spark, tmp_path):
     rng = random.Random(11)
-    root = str(tmp_path / "stream")
-    spark.conf.set(logs.COMPACT_EVERY_CONF, "3")
-    try:
-        history = []
-        by_batch = {}
-        next_id = 0
-        for batch_id in range(8):
-            rows = []
-            for _ in range(rng.randint(0, 12)):
-                next_id += 1
-                # late rows: timestamps are random, not increasing with the batch
-                rows.append((f"k{rng.randint(0, 6)}", rng.randint(0, 20), next_id, f"v{next_id}"))
-            if history:
-                rows += rng.sample(history, min(3, len(history)))  # repeated rows
-            batch = spark.createDataFrame(rows, LOGGED)
-            logs.append_log(batch, f"{root}/log", batch_id)
-            if batch_id == 4:
-                logs.append_log(batch, f"{root}/log", batch_id)  # a replayed batch
-            logs.compact(spark, root, LOGGED, "k", ["ts"], "id", batch_id)
-            history += rows
-            by_batch[batch_id] = rows
-            got = logs.current_rows(spark, root, LOGGED, "k", ["ts"], "id")
-            assert sorted(tuple(r) for r in got.collect()) == _latest_by_brute_force(history)
-        earlier = [r for b in range(5) for r in by_batch[b]]
-        got = logs.current_rows(spark, root, LOGGED, "k", ["ts"], "id", before=5)
-        assert sorted(tuple(r) for r in got.collect()) == _latest_by_brute_force(earlier)
-        assert logs.latest_version(spark, f"{root}/snapshots") is not None
-    finally:
-        spark.conf.unset(logs.COMPACT_EVERY_CONF)
+    arriving, checkpoint = str(tmp_path / "arriving"), str(tmp_path / "checkpoint")
+    history, changes = [], []
+    for batch_id in range(4):
+        rows = [(f"k{rng.randint(0, 6)}", rng.randint(0, 20), 100 * batch_id + i, rng.choice(["", None, "v"]))
+                for i in range(rng.randint(1, 12))]
+        rows += rng.sample(history, min(3, len(history)))  # late and repeated rows
+        spark.createDataFrame(rows, VERSIONS).coalesce(1).write.mode("append").parquet(arriving)
+        history += rows
+        stream = spark.readStream.schema(VERSIONS).parquet(arriving)
+
+        def handle(changed, number):
+            before = state.latest_rows(spark, checkpoint, VERSIONS, "k", number - 1)
+            changes.append(sorted(tuple(r) for r in state.with_changes(before, changed, "k").collect()))
+
+        state.keep_latest(stream, "k", ["ts", "id"], checkpoint, handle)
+        got = state.latest_rows(spark, checkpoint, VERSIONS, "k")
+        assert sorted(tuple(r) for r in got.collect()) == changes[-1] == _latest_by_brute_force(history)
+    assert len(changes) == 4
+
+
+def test_replaced_states_lose_their_old_rows(spark, tmp_path):
+    schema = T.StructType([T.StructField("state", T.StringType()), T.StructField("n", T.LongType())])
+    path = str(tmp_path / "result")
+    assert state.read_states(spark, path, schema, "n").count() == 0
+    for rows, states in (([("ca", 1), ("ny", 2)], ["ca", "ny", "tx"]), ([("tx", 3)], ["tx", "ca"])):
+        state.replace_states(spark.createDataFrame(rows, schema), spark.createDataFrame([(s,) for s in states], "state string"), path)
+    assert sorted(map(tuple, state.read_states(spark, path, schema, "n").collect())) == [("ny", 2), ("tx", 3)]
